@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import balls as ball_ops
-from crease.operators import reports
+from crease.operators import features as feature_ops
+from crease.operators import form, reports, scorecards
+from crease.operators.stats import PLAYER_STATS_CTES, player_match_figures
+from crease.operators.stats import player_match_stats as stats_op
 from crease.plans import inputs
 from crease.session import table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
+from crease.sources.schemas import TRAINING_SCHEMA
 from crease.sources.sinks import materialize, write_table
 
 
@@ -123,6 +127,101 @@ def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.matchup_matrix(inputs.balls(spark, data_dir))
 
 
+
+# ---------------------------------------------------------------- scorecards
+def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team, opponent, runs, credited wickets, catches and run-outs per match and player."""
+    return stats_op(inputs.balls(spark, data_dir))
+
+
+def match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of every match: runs and wickets of any kind per player and team."""
+    return scorecards.match_scorecard(inputs.balls(spark, data_dir))
+
+
+def latest_played_match(spark: SparkSession, data_dir: str) -> int | None:
+    """The largest id of a match that has balls."""
+    row = inputs.balls(spark, data_dir).agg(F.max("match_id").alias("m")).first()
+    return None if row is None else row["m"]
+
+
+def match_scorecard_lookup(spark: SparkSession, data_dir: str,
+                           match_id: int | None = None) -> DataFrame:
+    """Scorecard of one match (by default the latest match with balls)."""
+    if match_id is None:
+        match_id = latest_played_match(spark, data_dir)
+    return scorecards.match_scorecard(inputs.balls(spark, data_dir),
+                                      match_id if match_id is not None else -1)
+
+
+def rank_in_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batters of every match ranked by runs scored."""
+    return scorecards.rank_in_match(inputs.balls(spark, data_dir))
+
+
+def innings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting side, runs, wickets, legal balls, extras and overs per match innings."""
+    return scorecards.innings_summary(inputs.clean_balls(spark, data_dir))
+
+
+def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose stated winner or margin disagrees with their balls."""
+    return scorecards.match_result_consistency(
+        inputs.clean_matches(spark, data_dir),
+        scorecards.innings_summary(inputs.clean_balls(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- form and features
+def venue_batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean match runs over each batter's newest five matches at a venue, per team."""
+    return form.venue_batting_form(player_match_figures(inputs.balls(spark, data_dir)))
+
+
+def venue_bowling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean wickets over each bowler's newest five matches at a venue, per team."""
+    return form.venue_bowling_form(player_match_figures(inputs.balls(spark, data_dir)))
+
+
+def player_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player-match feature table over all matches."""
+    return feature_ops.player_match_features(inputs.balls(spark, data_dir))
+
+
+def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with venue form from earlier matches only."""
+    return feature_ops.features_point_in_time(inputs.balls(spark, data_dir))
+
+
+def best_performances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table by player, highest points first."""
+    return feature_ops.best_performances(
+        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+
+
+def canonical_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored venue spelling with its canonical ground name."""
+    return feature_ops.canonical_venues(inputs.clean_matches(spark, data_dir))
+
+
+def pitch_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every canonical venue with its pitch class."""
+    return feature_ops.pitch_natures(
+        feature_ops.canonical_venues(inputs.clean_matches(spark, data_dir)))
+
+
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as a lazy plan (not written)."""
+    return feature_ops.training_set(
+        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+
+
+def training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build the training table and write it in match_id order, replacing any previous one."""
+    out = out or table_path(spark, "training_set")
+    write_table(build_training_set(spark, data_dir), out, sort_by=["match_id"])
+    return spark.read.schema(TRAINING_SCHEMA).parquet(out)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB definitions over the raw feeds; spot-check arguments are picked the
 # same way as the jobs pick them.
@@ -171,3 +270,23 @@ SELECT batter, bowler, venue, runs_scored,""", 1) + """
 SELECT r.* FROM report r, top
 WHERE lower(r.batter) = lower(top.tb) AND lower(r.bowler) = lower(top.tw)
 """
+
+_FEATURE_SQL = (CLEAN_TABLES_SQL + PLAYER_STATS_CTES + form.VENUE_FORM_CTES
+                + feature_ops.FEATURE_CTES)
+PLAYER_MATCH_STATS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + "SELECT * FROM stats"
+VENUE_BATTING_FORM_SQL = _FEATURE_SQL + "SELECT * FROM vbat"
+VENUE_BOWLING_FORM_SQL = _FEATURE_SQL + "SELECT * FROM vbowl"
+PLAYER_MATCH_FEATURES_SQL = _FEATURE_SQL + "SELECT * FROM features"
+FEATURES_POINT_IN_TIME_SQL = _FEATURE_SQL + "SELECT * FROM features_pit"
+BEST_PERFORMANCES_SQL = (_FEATURE_SQL
+                         + "SELECT * FROM features ORDER BY player_name NULLS FIRST, fantasy_points DESC")
+TRAINING_SET_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + "SELECT * FROM training ORDER BY match_id"
+CANONICAL_VENUES_SQL = CLEAN_TABLES_SQL + feature_ops.CANONICAL_VENUES_SQL_TAIL
+PITCH_NATURE_SQL = CLEAN_TABLES_SQL + feature_ops.PITCH_NATURE_SQL_TAIL
+MATCH_SCORECARD_SQL = CLEAN_TABLES_SQL + scorecards.MATCH_SCORECARD_CTES + "SELECT * FROM scorecard"
+MATCH_SCORECARD_LOOKUP_SQL = (CLEAN_TABLES_SQL + scorecards.MATCH_SCORECARD_CTES
+                              + "SELECT * FROM scorecard WHERE match_id = (SELECT max(match_id) FROM balls)")
+RANK_IN_MATCH_SQL = CLEAN_TABLES_SQL + scorecards.RANK_IN_MATCH_SQL_TAIL
+INNINGS_SUMMARY_SQL = CLEAN_TABLES_SQL + scorecards.INNINGS_CTES + "SELECT * FROM innings"
+MATCH_RESULT_CONSISTENCY_SQL = (CLEAN_TABLES_SQL + scorecards.INNINGS_CTES
+                                + scorecards.RESULT_CONSISTENCY_SQL_TAIL)
