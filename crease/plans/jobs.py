@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import balls as ball_ops
 from crease.operators import features as feature_ops
-from crease.operators import form, reports, scorecards
+from crease.operators import approx, form, leaders, profile, quality, reports, scorecards
 from crease.operators.stats import PLAYER_STATS_CTES, player_match_figures
 from crease.operators.stats import player_match_stats as stats_op
 from crease.plans import inputs
@@ -222,6 +222,83 @@ def training_set(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return spark.read.schema(TRAINING_SCHEMA).parquet(out)
 
 
+
+# ---------------------------------------------------------------- leaders and careers
+def season_points_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten players with the most fantasy points in each season."""
+    return leaders.season_points_leaders(
+        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+
+
+def fielding_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best fielders by catches plus run-outs in each season."""
+    return leaders.fielding_leaders(stats_op(inputs.balls(spark, data_dir)))
+
+
+def batter_career(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting totals per batter."""
+    return leaders.batter_career(inputs.clean_balls(spark, data_dir))
+
+
+def bowler_career(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career bowling totals per bowler."""
+    return leaders.bowler_career(inputs.clean_balls(spark, data_dir))
+
+
+def venue_season_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring profile per canonical venue and season."""
+    return leaders.venue_season_scoring(inputs.balls(spark, data_dir))
+
+
+def points_by_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fantasy points per pitch nature and season of the training table."""
+    return leaders.points_by_pitch(build_training_set(spark, data_dir))
+
+
+def player_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams each player appeared for per season, with match counts."""
+    return leaders.player_team_seasons(stats_op(inputs.balls(spark, data_dir)))
+
+
+def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match: raw ball rows that are repeats, superseded, late or invalid."""
+    return quality.delivery_quality_report(inputs.raw_deliveries(spark, data_dir),
+                                           inputs.clean_matches(spark, data_dir))
+
+
+# ---------------------------------------------------------------- profiles and sketches
+TRAINING_NUMERIC = [("match_id", "bigint"), ("avg_runs_last_5_innings", "double"),
+                    ("avg_runs_last_5_innings_at_that_venue", "double"),
+                    ("avg_wickets_last_5", "double"),
+                    ("avg_wickets_last_5_innings_at_that_venue", "double"),
+                    ("fantasy_points", "bigint")]
+
+
+def profile_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, count, mean, deviation, min, quartiles and max of the training table's numbers."""
+    return profile.profile(build_training_set(spark, data_dir), TRAINING_NUMERIC)
+
+
+def approx_profile_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``profile_training_set`` with sketched quartiles."""
+    return profile.approx_profile(build_training_set(spark, data_dir), TRAINING_NUMERIC)
+
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct players and exact balls per season and competition."""
+    return approx.approx_distinct_players(inputs.balls(spark, data_dir))
+
+
+def approx_top_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 batter-bowler pairs with the most balls."""
+    return approx.top_matchups(inputs.clean_balls(spark, data_dir))
+
+
+def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and 90th percentile of fantasy points per season."""
+    return approx.points_quantiles(feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB definitions over the raw feeds; spot-check arguments are picked the
 # same way as the jobs pick them.
@@ -290,3 +367,103 @@ RANK_IN_MATCH_SQL = CLEAN_TABLES_SQL + scorecards.RANK_IN_MATCH_SQL_TAIL
 INNINGS_SUMMARY_SQL = CLEAN_TABLES_SQL + scorecards.INNINGS_CTES + "SELECT * FROM innings"
 MATCH_RESULT_CONSISTENCY_SQL = (CLEAN_TABLES_SQL + scorecards.INNINGS_CTES
                                 + scorecards.RESULT_CONSISTENCY_SQL_TAIL)
+
+SEASON_POINTS_LEADERS_SQL = _FEATURE_SQL + """
+, t AS (
+  SELECT season, player_name, CAST(sum(fantasy_points) AS BIGINT) AS total_points,
+         CAST(count(DISTINCT match_id) AS BIGINT) AS matches
+  FROM features WHERE season IS NOT NULL AND player_name IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS rank
+  FROM t
+)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+FIELDING_LEADERS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + """
+, t AS (
+  SELECT season, player_name, CAST(coalesce(sum(catches_taken), 0) AS BIGINT) AS catches,
+         CAST(coalesce(sum(runouts), 0) AS BIGINT) AS runouts
+  FROM stats WHERE season IS NOT NULL AND player_name IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT *, catches + runouts AS dismissals,
+         CAST(rank() OVER (PARTITION BY season ORDER BY catches + runouts DESC) AS INTEGER) AS rank
+  FROM t WHERE catches + runouts > 0
+)
+SELECT season, player_name, catches, runouts, dismissals, rank FROM r WHERE rank <= 10
+"""
+
+BATTER_CAREER_SQL = CLEAN_TABLES_SQL + """
+, pm AS (
+  SELECT batter, match_id, sum(batsman_runs) AS runs,
+         count_if(extras_type IS NULL OR extras_type = 'legbyes') AS faced,
+         count_if(is_wicket = 1 AND player_dismissed = batter) AS outs,
+         count_if(batsman_runs = 4) AS fours, count_if(batsman_runs = 6) AS sixes
+  FROM clean_deliveries WHERE batter IS NOT NULL GROUP BY 1, 2
+)
+SELECT batter, CAST(count(*) AS BIGINT) AS matches, CAST(sum(runs) AS BIGINT) AS runs,
+       CAST(sum(faced) AS BIGINT) AS balls_faced,
+       CAST(sum(runs) AS DOUBLE) / NULLIF(sum(faced), 0) * 100 AS strike_rate,
+       CAST(sum(outs) AS BIGINT) AS dismissals, CAST(sum(fours) AS BIGINT) AS fours,
+       CAST(sum(sixes) AS BIGINT) AS sixes, CAST(max(runs) AS BIGINT) AS highest_score
+FROM pm GROUP BY 1
+"""
+
+BOWLER_CAREER_SQL = CLEAN_TABLES_SQL + """
+, pm AS (
+  SELECT bowler, match_id, count(*) AS balls, sum(total_runs) AS runs,
+         count_if(is_wicket = 1 AND dismissal_kind IS NOT NULL AND dismissal_kind <> 'run out') AS w
+  FROM clean_deliveries WHERE bowler IS NOT NULL GROUP BY 1, 2
+)
+SELECT bowler, CAST(count(*) AS BIGINT) AS matches, CAST(sum(balls) AS BIGINT) AS balls,
+       CAST(sum(balls) // 6 AS BIGINT) AS overs_bowled, CAST(sum(runs) AS BIGINT) AS runs_conceded,
+       CAST(sum(runs) AS DOUBLE) / NULLIF(sum(balls) // 6, 0) AS economy,
+       CAST(sum(w) AS BIGINT) AS wickets, CAST(max(w) AS BIGINT) AS best_match_wickets
+FROM pm GROUP BY 1
+"""
+
+VENUE_SEASON_SCORING_SQL = CLEAN_TABLES_SQL + """
+, cb AS (SELECT * REPLACE (""" + feature_ops._canonical_sql("venue") + """ AS venue) FROM balls
+), pm AS (
+  SELECT venue, season, id, bool_or(match_id IS NOT NULL) AS played, sum(total_runs) AS runs,
+         count_if(match_id IS NOT NULL AND (extras_type IS NULL
+                  OR extras_type NOT IN ('wides', 'noballs'))) AS legal,
+         count_if(is_wicket = 1) AS w,
+         sum(CASE WHEN inning = 1 THEN total_runs END) AS first
+  FROM cb GROUP BY 1, 2, 3
+)
+SELECT venue, season, CAST(count(*) AS BIGINT) AS matches, CAST(count_if(played) AS BIGINT) AS played,
+       CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(legal) AS BIGINT) AS legal_balls,
+       CAST(sum(runs) * 6 AS DOUBLE) / NULLIF(sum(legal), 0) AS run_rate,
+       CAST(sum(w) AS DOUBLE) / NULLIF(count_if(played), 0) AS wickets_per_match,
+       avg(CAST(first AS DOUBLE)) AS avg_first_innings
+FROM pm GROUP BY 1, 2
+"""
+
+POINTS_BY_PITCH_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + """
+SELECT pitch_nature, season, CAST(count(*) AS BIGINT) AS rows,
+       avg(CAST(fantasy_points AS DOUBLE)) AS mean_points,
+       CAST(count(DISTINCT player_name) AS BIGINT) AS players,
+       avg(CASE WHEN fantasy_points = 0 THEN 1.0 ELSE 0.0 END) AS share_zero
+FROM training GROUP BY 1, 2
+"""
+
+PLAYER_TEAM_SEASONS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + """
+, t AS (
+  SELECT player_name, season, player_team, CAST(count(DISTINCT match_id) AS BIGINT) AS matches
+  FROM stats WHERE player_name IS NOT NULL AND season IS NOT NULL AND player_team IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT *, CAST(count(*) OVER (PARTITION BY player_name, season) AS BIGINT) AS teams_in_season FROM t
+"""
+
+DELIVERY_QUALITY_REPORT_SQL = CLEAN_TABLES_SQL + quality.DELIVERY_QUALITY_SQL_TAIL
+
+PROFILE_TRAINING_SET_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + ", lf AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{t}' AS dtype, CAST({c} AS DOUBLE) AS value FROM training"
+    for c, t in TRAINING_NUMERIC) + """)
+SELECT "column", dtype, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
+       stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS q25,
+       quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM lf GROUP BY 1, 2
+"""
