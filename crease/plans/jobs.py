@@ -467,3 +467,20 @@ SELECT "column", dtype, CAST(count(value) AS BIGINT) AS count, avg(value) AS mea
        quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM lf GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- commentary
+def extract_commentary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Extract (over label, commentary) records of every page and write the commentary table."""
+    from crease.operators.commentary import extract_commentary as extract
+    out = out or table_path(spark, "commentary")
+    write_table(extract(inputs.pages(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def commentary_ball_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each extracted commentary line with its ball's batter, bowler and runs."""
+    from crease.operators.commentary import commentary_ball_link as link
+    from crease.operators.commentary import extract_commentary as extract
+    p = inputs.pages(spark, data_dir)
+    return link(extract(p), p, inputs.clean_balls(spark, data_dir))
