@@ -484,3 +484,13 @@ def commentary_ball_link(spark: SparkSession, data_dir: str) -> DataFrame:
     from crease.operators.commentary import extract_commentary as extract
     p = inputs.pages(spark, data_dir)
     return link(extract(p), p, inputs.clean_balls(spark, data_dir))
+
+
+# ---------------------------------------------------------------- SQL access
+def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register both reports as SQL table functions and call the head-to-head one for the busiest pair."""
+    from crease.plans.sql_reports import call_report, register_reports
+    b = inputs.balls(spark, data_dir)
+    register_reports(spark, b)
+    batter, bowler = inputs.busiest(ball_ops.matches_since(b), "batter", "bowler") or ("", "")
+    return call_report(spark, "stats_against_bowler_by_venue", batter, bowler)
