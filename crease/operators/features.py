@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import venues as venue_fns
 from crease.functions.columns import fantasy_points
-from crease.operators.form import rolling_mean, venue_batting_form
+from crease.operators.form import match_id_bounds, rolling_means, venue_batting_form
 from crease.operators.stats import player_match_figures, stats_from_figures
 
 FEATURE_COLUMNS = [
@@ -37,15 +37,30 @@ TRAINING_COLUMNS = [
 EXCLUDED_SEASONS = ["2013", "2012", "2011", "2009/10", "2009", "2007/08"]
 
 
-def _with_rolling(stats: DataFrame, n: int) -> DataFrame:
-    return (stats.withColumn("avg_runs_last_5", rolling_mean("runs_scored", ["player_name"], n))
-            .withColumn("avg_wickets_last_5", rolling_mean("wickets_taken", ["player_name"], n)))
+# Match-id ranges a player's appearances are split into for the rolling windows.
+SKEW_BUCKETS = 32
 
 
-def player_match_features(balls: DataFrame, n: int = 5, figures: DataFrame | None = None) -> DataFrame:
-    """The feature table over all matches (look-ahead venue form, as established)."""
+def _with_rolling(stats: DataFrame, n: int, bounds: list[int]) -> DataFrame:
+    return rolling_means(stats, ["player_name"], {"avg_runs_last_5": "runs_scored",
+                                                  "avg_wickets_last_5": "wickets_taken"}, n, bounds)
+
+
+def _bounds(figures: DataFrame, bounds, skew_buckets: int) -> list[int]:
+    return match_id_bounds(figures, skew_buckets) if bounds is None else bounds
+
+
+def player_match_features(balls: DataFrame, n: int = 5, figures: DataFrame | None = None,
+                          skew_buckets: int = SKEW_BUCKETS, bounds: list[int] | None = None) -> DataFrame:
+    """The feature table over all matches (look-ahead venue form, as established).
+
+    Each player's rolling window is split over match-id ranges: ``bounds``
+    (ascending ids, e.g. quantiles of the match table's ids, which are cheap
+    to compute) or, without them, ``skew_buckets`` quantiles of the figures.
+    """
     figures = player_match_figures(balls) if figures is None else figures
-    stats = _with_rolling(stats_from_figures(figures), n)
+    bounds = _bounds(figures, bounds, skew_buckets)
+    stats = _with_rolling(stats_from_figures(figures), n, bounds)
     form = venue_batting_form(figures, n).select(
         F.col("player").alias("_p"), F.col("team").alias("_t"), F.col("venue").alias("_v"),
         F.col("avg_runs").alias("avg_runs_last_5_venue"))
@@ -61,7 +76,8 @@ def player_match_features(balls: DataFrame, n: int = 5, figures: DataFrame | Non
         fantasy_points().alias("fantasy_points"))
 
 
-def features_point_in_time(balls: DataFrame, n: int = 5, figures: DataFrame | None = None) -> DataFrame:
+def features_point_in_time(balls: DataFrame, n: int = 5, figures: DataFrame | None = None,
+                           skew_buckets: int = SKEW_BUCKETS, bounds: list[int] | None = None) -> DataFrame:
     """The feature table without look-ahead.
 
     Venue form is the mean over the player's previous ``n`` appearances at the
@@ -69,16 +85,17 @@ def features_point_in_time(balls: DataFrame, n: int = 5, figures: DataFrame | No
     of any kind, so no value depends on a later match.
     """
     figures = player_match_figures(balls) if figures is None else figures
-    stats = _with_rolling(stats_from_figures(figures, keep_any_wickets=True), n)
+    bounds = _bounds(figures, bounds, skew_buckets)
+    stats = _with_rolling(stats_from_figures(figures, keep_any_wickets=True), n, bounds)
+    stats = rolling_means(stats, ["player_name", "venue"],
+                          {"avg_runs_last_5_venue": "runs_scored",
+                           "avg_wickets_last_5_venue": "any_wickets"}, n, bounds)
     return stats.select(
         "match_id", "season", "venue", "player_name",
         F.coalesce(F.col("player_team"), F.lit("")).alias("player_team"), "opponent_team",
         "runs_scored", "wickets_taken", "catches_taken", "runouts",
-        "avg_runs_last_5",
-        rolling_mean("runs_scored", ["player_name", "venue"], n).alias("avg_runs_last_5_venue"),
-        "avg_wickets_last_5",
-        rolling_mean("any_wickets", ["player_name", "venue"], n).alias("avg_wickets_last_5_venue"),
-        fantasy_points().alias("fantasy_points"))
+        "avg_runs_last_5", "avg_runs_last_5_venue", "avg_wickets_last_5",
+        "avg_wickets_last_5_venue", fantasy_points().alias("fantasy_points"))
 
 
 def canonical_venues(matches: DataFrame) -> DataFrame:

@@ -55,18 +55,70 @@ def venue_bowling_form(figures: DataFrame, n: int = 5) -> DataFrame:
             .select("player", "team", "venue", "avg_wickets"))
 
 
+def _order():
+    return [F.col(c).asc_nulls_first() for c in APPEARANCE_ORDER]
+
+
 def rolling_mean(column: str, partition: list[str], n: int = 5):
     """Mean of non-NULL ``column`` over the previous ``n`` appearances, current excluded.
 
     A NULL (did not bat, took no wicket) fills a slot but is not averaged;
     a debut gets NULL.
     """
-    w = (Window.partitionBy(*partition)
-         .orderBy(*[F.col(c).asc_nulls_first() for c in APPEARANCE_ORDER])
-         .rowsBetween(-n, -1))
+    w = Window.partitionBy(*partition).orderBy(*_order()).rowsBetween(-n, -1)
     return F.avg(F.col(column).cast("double")).over(w)
 
 
+def match_id_bounds(df: DataFrame, buckets: int) -> list[int]:
+    """Approximate ``buckets``-quantiles of ``match_id`` (a handful of numbers)."""
+    if buckets <= 1:
+        return []
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx("match_id", probs, 1000).alias("q")).first()
+    return sorted(set(int(v) for v in (row["q"] or []) if v is not None))
+
+
+def rolling_means(df: DataFrame, partition: list[str], columns: dict[str, str], n: int = 5,
+                  bounds: list[int] | None = None) -> DataFrame:
+    """Add ``out = rolling_mean(value)`` for each ``out: value`` of ``columns``.
+
+    With ``bounds`` the window is skew-safe: each partition (a player, or a
+    player and venue) is split into match-id ranges and each range is
+    computed in its own window partition, after receiving the ``n`` rows that
+    precede it (the last ``n`` of the earlier ranges, found from at most
+    ``n`` rows per range). So a player holding a third of all rows is spread
+    over ``len(bounds) + 1`` tasks, and the result equals the plain window.
+    """
+    values = list(columns.values())
+    if not bounds:
+        for out, value in columns.items():
+            df = df.withColumn(out, rolling_mean(value, partition, n))
+        return df
+    bucket = F.size(F.filter(F.array(*[F.lit(b).cast("bigint") for b in bounds]),
+                             lambda x: x <= F.col("match_id")))
+    keyed = df.withColumn("_bucket", bucket)
+    keep = partition + ["_bucket"] + APPEARANCE_ORDER + values
+    in_bucket = Window.partitionBy(*partition, "_bucket")
+    tails = (keyed.select(*keep)
+             .withColumn("_last", F.row_number().over(in_bucket.orderBy(
+                 *[F.col(c).desc_nulls_last() for c in APPEARANCE_ORDER])))
+             .where(F.col("_last") <= n).drop("_last"))
+    previous = Window.partitionBy(*partition).orderBy(*_order()).rowsBetween(-n, -1)
+    carried = F.struct(*[F.col(c) for c in APPEARANCE_ORDER + values])
+    halo = (tails.withColumn("_prev", F.collect_list(carried).over(previous))
+            .withColumn("_first", F.row_number().over(in_bucket.orderBy(*_order())))
+            .where(F.col("_first") == 1)
+            .select(*partition, "_bucket", F.explode("_prev").alias("_h"))
+            .select(*partition, "_bucket", *[F.col(f"_h.{c}").alias(c)
+                                             for c in APPEARANCE_ORDER + values])
+            .withColumn("_halo", F.lit(True)))
+    both = keyed.withColumn("_halo", F.lit(False)).unionByName(halo, allowMissingColumns=True)
+    frame = in_bucket.orderBy(*_order()).rowsBetween(-n, -1)
+    for out, value in columns.items():
+        both = both.withColumn(out, F.avg(F.col(value).cast("double")).over(frame))
+    return both.where(~F.col("_halo")).drop("_bucket", "_halo")
+
+
 # Reference definitions in DuckDB SQL: WITH-list entries after the player
 # stats entries, giving ``vbat`` and ``vbowl``.
 VENUE_FORM_CTES = """

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import hashlib
+
 from crease.operators.balls import REPORT_START, ball_by_ball, matches_since
-from crease.session import data_file
-from crease.sources.clean import clean_deliveries, latest_matches
+from crease.session import data_file, storage_root
+from crease.sources.clean import latest_balls, latest_matches, split_valid
 from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests
+from crease.sources.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
+from crease.sources.sinks import write_table
 
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +31,56 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_file(data_dir, "points_requests"))
 
 
+def _hadoop_status(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, p
+
+
+def _feed_version(spark: SparkSession, path: str) -> str:
+    """Identity of one version of a feed file: path, length and modification time."""
+    fs, p = _hadoop_status(spark, path)
+    status = fs.getFileStatus(p)
+    text = f"{fs.makeQualified(p).toString()}|{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_status(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Paths of the clean match, ball and quarantine tables of the feeds in ``data_dir``.
+
+    They are written once per version of the raw feed files under the storage
+    root and then shared by every job, as the load jobs' outputs are: the
+    de-duplication shuffles run once, later jobs scan the stored tables, and
+    a lost executor recomputes from them rather than from the raw feeds.
+    """
+    m_path, d_path = data_file(data_dir, "cricket_matches"), data_file(data_dir, "deliveries")
+    root = f"{storage_root(spark)}/clean/{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
+    paths = {"matches": f"{root}/matches", "deliveries": f"{root}/deliveries",
+             "quarantine": f"{root}/quarantine", "latest": f"{root}/latest_deliveries"}
+    if not _complete(spark, paths["matches"]):
+        write_table(latest_matches(raw_matches(spark, data_dir)), paths["matches"])
+    if not _complete(spark, paths["deliveries"]):
+        write_table(latest_balls(raw_deliveries(spark, data_dir)), paths["latest"])
+        clean, quarantine = split_valid(spark.read.parquet(paths["latest"]))
+        write_table(quarantine, paths["quarantine"])
+        write_table(clean, paths["deliveries"])
+    return paths
+
+
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_matches(raw_matches(spark, data_dir))
+    """The clean match table: the latest version of every match."""
+    return spark.read.schema(MATCHES_SCHEMA).parquet(clean_tables(spark, data_dir)["matches"])
 
 
 def clean_balls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_deliveries(raw_deliveries(spark, data_dir))
+    """The clean ball table: the latest valid version of every ball."""
+    return spark.read.schema(DELIVERIES_SCHEMA).parquet(clean_tables(spark, data_dir)["deliveries"])
 
 
 def balls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +103,16 @@ def busiest(df: DataFrame, *keys: str) -> tuple | None:
            .orderBy(F.col("count").desc(), *[F.col(k).asc() for k in keys])
            .first())
     return None if row is None else tuple(row[k] for k in keys)
+
+
+def match_bounds(spark: SparkSession, data_dir: str, buckets: int = 32) -> list[int]:
+    """Quantiles of the clean match ids, for splitting per-player windows by match range."""
+    from crease.operators.form import match_id_bounds
+    return match_id_bounds(clean_matches(spark, data_dir).select(F.col("id").alias("match_id")),
+                           buckets)
+
+
+def features(spark: SparkSession, data_dir: str):
+    """The player-match feature table over a data folder."""
+    from crease.operators.features import player_match_features
+    return player_match_features(balls(spark, data_dir), bounds=match_bounds(spark, data_dir))

@@ -24,8 +24,13 @@ from crease.sources.sinks import materialize, write_table
 
 # ---------------------------------------------------------------- loading
 def load_matches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the latest version of every match and write the clean match table."""
-    out = out or table_path(spark, "clean_matches")
+    """Keep the latest version of every match and write the clean match table.
+
+    With ``out`` the table is written there, replacing any previous one;
+    otherwise it is the shared clean table of this version of the feed.
+    """
+    if out is None:
+        return inputs.clean_matches(spark, data_dir)
     write_table(latest_matches(inputs.raw_matches(spark, data_dir)), out)
     return spark.read.parquet(out)
 
@@ -35,11 +40,13 @@ def load_deliveries(spark: SparkSession, data_dir: str, out: str | None = None,
     """Keep each ball's latest version, quarantine invalid ones, write the clean ball table.
 
     The latest versions are written once and both outputs are read from that
-    table, so the dedupe shuffle runs a single time.
+    table, so the dedupe shuffle runs a single time. Without ``out`` the
+    tables are the shared clean tables of this version of the feed.
     """
-    out = out or table_path(spark, "clean_deliveries")
-    quarantine_out = quarantine_out or table_path(spark, "quarantined_deliveries")
-    latest_out = table_path(spark, "latest_deliveries")
+    if out is None:
+        return inputs.clean_balls(spark, data_dir)
+    quarantine_out = quarantine_out or f"{out}_quarantine"
+    latest_out = f"{out}_latest"
     write_table(latest_balls(inputs.raw_deliveries(spark, data_dir)), latest_out)
     clean, quarantine = split_valid(spark.read.parquet(latest_out))
     write_table(quarantine, quarantine_out)
@@ -184,18 +191,19 @@ def venue_bowling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-match feature table over all matches."""
-    return feature_ops.player_match_features(inputs.balls(spark, data_dir))
+    return inputs.features(spark, data_dir)
 
 
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with venue form from earlier matches only."""
-    return feature_ops.features_point_in_time(inputs.balls(spark, data_dir))
+    return feature_ops.features_point_in_time(inputs.balls(spark, data_dir),
+                                              bounds=inputs.match_bounds(spark, data_dir))
 
 
 def best_performances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table by player, highest points first."""
     return feature_ops.best_performances(
-        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+        inputs.features(spark, data_dir))
 
 
 def canonical_venues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +220,7 @@ def pitch_nature(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table as a lazy plan (not written)."""
     return feature_ops.training_set(
-        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+        inputs.features(spark, data_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -227,7 +235,7 @@ def training_set(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def season_points_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most fantasy points in each season."""
     return leaders.season_points_leaders(
-        feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+        inputs.features(spark, data_dir))
 
 
 def fielding_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +304,7 @@ def approx_top_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and 90th percentile of fantasy points per season."""
-    return approx.points_quantiles(feature_ops.player_match_features(inputs.balls(spark, data_dir)))
+    return approx.points_quantiles(inputs.features(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -494,3 +502,32 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     register_reports(spark, b)
     batter, bowler = inputs.busiest(ball_ops.matches_since(b), "batter", "bowler") or ("", "")
     return call_report(spark, "stats_against_bowler_by_venue", batter, bowler)
+
+
+# ---------------------------------------------------------------- innings breakdowns
+def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, legal balls and wickets per batting pair and innings."""
+    from crease.operators.innings import partnerships as op
+    return op(inputs.clean_balls(spark, data_dir))
+
+
+def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, wickets and run rate per team, season and innings phase."""
+    from crease.operators.innings import phase_scoring as op
+    return op(inputs.balls(spark, data_dir))
+
+
+def dismissal_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dismissals per player and kind, with the share of the player's total."""
+    from crease.operators.innings import dismissal_modes as op
+    return op(inputs.clean_balls(spark, data_dir))
+
+
+def _innings_sql(tail: str) -> str:
+    from crease.operators import innings
+    return CLEAN_TABLES_SQL + getattr(innings, tail)
+
+
+PARTNERSHIPS_SQL = _innings_sql("PARTNERSHIPS_SQL_TAIL")
+PHASE_SCORING_SQL = _innings_sql("PHASE_SCORING_SQL_TAIL")
+DISMISSAL_MODES_SQL = _innings_sql("DISMISSAL_MODES_SQL_TAIL")

@@ -38,18 +38,19 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of each categorical feature and their one-hot positions, fitted on all rows."""
-    return prep.category_dictionary(spark, prep.fit_encoder(model_inputs(spark, data_dir)))
+    rows = prep.model_inputs(training_set(spark, data_dir))
+    return prep.category_dictionary(spark, prep.fit_encoder(rows))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training row as one feature vector, with the encoding fitted on train rows."""
-    split = split_train_test(spark, data_dir)
+    split = prep.split_train_test(training_set(spark, data_dir))
     encoder = prep.fit_encoder(split.where(~F.col("is_test")))
     return encoder.transform(split).select(*prep.SPLIT_KEYS, "is_test", prep.LABEL, "features")
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    split = split_train_test(spark, data_dir)
+    split = prep.split_train_test(training_set(spark, data_dir))
     encoder, encoded = training.encode_and_store(split.where(~F.col("is_test")),
                                                  scratch_path(spark, "encoded"))
     model = training.fit_model(name, encoder, encoded)
