@@ -12,7 +12,7 @@ from crease.session import data_file, storage_root
 from crease.sources.clean import latest_balls, latest_matches, split_valid
 from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests
 from crease.sources.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
-from crease.sources.sinks import write_table
+from crease.sources.sinks import current_version, read_table, write_table
 
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +46,6 @@ def _feed_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_status(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Paths of the clean match, ball and quarantine tables of the feeds in ``data_dir``.
 
@@ -63,11 +58,12 @@ def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     root = f"{storage_root(spark)}/clean/{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
     paths = {"matches": f"{root}/matches", "deliveries": f"{root}/deliveries",
              "quarantine": f"{root}/quarantine", "latest": f"{root}/latest_deliveries"}
-    if not _complete(spark, paths["matches"]):
+    if current_version(spark, paths["matches"]) is None:
         write_table(latest_matches(raw_matches(spark, data_dir)), paths["matches"])
-    if not _complete(spark, paths["deliveries"]):
-        write_table(latest_balls(raw_deliveries(spark, data_dir)), paths["latest"])
-        clean, quarantine = split_valid(spark.read.parquet(paths["latest"]))
+    if current_version(spark, paths["deliveries"]) is None:
+        latest = spark.read.parquet(
+            write_table(latest_balls(raw_deliveries(spark, data_dir)), paths["latest"]))
+        clean, quarantine = split_valid(latest)
         write_table(quarantine, paths["quarantine"])
         write_table(clean, paths["deliveries"])
     return paths
@@ -75,12 +71,12 @@ def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 def clean_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean match table: the latest version of every match."""
-    return spark.read.schema(MATCHES_SCHEMA).parquet(clean_tables(spark, data_dir)["matches"])
+    return read_table(spark, clean_tables(spark, data_dir)["matches"], MATCHES_SCHEMA)
 
 
 def clean_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ball table: the latest valid version of every ball."""
-    return spark.read.schema(DELIVERIES_SCHEMA).parquet(clean_tables(spark, data_dir)["deliveries"])
+    return read_table(spark, clean_tables(spark, data_dir)["deliveries"], DELIVERIES_SCHEMA)
 
 
 def balls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from crease.plans import inputs
 from crease.session import table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
 from crease.sources.schemas import TRAINING_SCHEMA
-from crease.sources.sinks import materialize, write_table
+from crease.sources.sinks import materialize, read_table, write_table
 
 
 # ---------------------------------------------------------------- loading
@@ -32,7 +32,7 @@ def load_matches(spark: SparkSession, data_dir: str, out: str | None = None) ->
     if out is None:
         return inputs.clean_matches(spark, data_dir)
     write_table(latest_matches(inputs.raw_matches(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return read_table(spark, out)
 
 
 def load_deliveries(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -46,12 +46,12 @@ def load_deliveries(spark: SparkSession, data_dir: str, out: str | None = None,
     if out is None:
         return inputs.clean_balls(spark, data_dir)
     quarantine_out = quarantine_out or f"{out}_quarantine"
-    latest_out = f"{out}_latest"
-    write_table(latest_balls(inputs.raw_deliveries(spark, data_dir)), latest_out)
-    clean, quarantine = split_valid(spark.read.parquet(latest_out))
+    latest = spark.read.parquet(write_table(latest_balls(inputs.raw_deliveries(spark, data_dir)),
+                                            f"{out}_latest"))
+    clean, quarantine = split_valid(latest)
     write_table(quarantine, quarantine_out)
     write_table(clean, out)
-    return spark.read.parquet(out)
+    return read_table(spark, out)
 
 
 def ball_by_ball(spark: SparkSession, data_dir: str, name: str = "ball_by_ball") -> DataFrame:
@@ -224,10 +224,10 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Build the training table and write it in match_id order, replacing any previous one."""
+    """Build the training table and write it in match_id order as the table's new version."""
     out = out or table_path(spark, "training_set")
     write_table(build_training_set(spark, data_dir), out, sort_by=["match_id"])
-    return spark.read.schema(TRAINING_SCHEMA).parquet(out)
+    return read_table(spark, out, TRAINING_SCHEMA)
 
 
 
@@ -483,7 +483,7 @@ def extract_commentary(spark: SparkSession, data_dir: str, out: str | None = Non
     from crease.operators.commentary import extract_commentary as extract
     out = out or table_path(spark, "commentary")
     write_table(extract(inputs.pages(spark, data_dir)), out)
-    return spark.read.parquet(out)
+    return read_table(spark, out)
 
 
 def commentary_ball_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Bringing a stored feature table up to date with newly arrived matches.
 
-The stored table is partitioned by season. A full rebuild is computed as a
-lazy plan and compared with the stored rows (doubles rounded, so the
-floating-point summation order of two runs cannot flag a change); only the
-seasons holding a changed, added or removed row are rewritten, with dynamic
-partition overwrite, so files of unchanged seasons are left untouched and a
-second merge of the same arrivals writes nothing. The set of changed
-seasons is a handful of strings fetched to the driver.
+The stored table is a versioned table (see ``crease.sources.sinks``)
+partitioned by season. A full rebuild is computed as a lazy plan and
+compared with the current version (doubles rounded, so the floating-point
+summation order of two runs cannot flag a change). When some season holds
+a changed, added or removed row, a new version is written: those seasons
+from the rebuild, every other season's rows carried over unchanged from the
+current version, whose files are never modified. A second merge of the same
+arrivals finds no change and writes nothing. The set of changed seasons is
+a handful of strings fetched to the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.operators.features import FEATURE_COLUMNS
+from crease.sources.sinks import read_table, write_table
 
 FEATURE_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in ["match_id"]]
@@ -31,13 +34,13 @@ FEATURE_SCHEMA = T.StructType(
 PARTITION = "season"
 
 
-def write_feature_table(features: DataFrame, path: str) -> None:
-    """Store a feature table partitioned by season, replacing any previous one."""
-    features.select(*FEATURE_COLUMNS).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+def write_feature_table(features: DataFrame, path: str) -> str:
+    """Store a feature table, partitioned by season, as a new version of the table at ``path``."""
+    return write_table(features.select(*FEATURE_COLUMNS), path, partition_by=[PARTITION])
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+    return read_table(spark, path, FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
 
 
 def _comparable(df: DataFrame) -> DataFrame:
@@ -55,17 +58,14 @@ def changed_seasons(stored: DataFrame, rebuilt: DataFrame) -> list:
 
 def merge_new_match_features(spark: SparkSession, path: str, rebuilt: DataFrame) -> DataFrame:
     """Merge a full rebuild into the stored table at ``path``; return the stored table."""
-    seasons = changed_seasons(read_feature_table(spark, path), rebuilt)
+    stored = read_feature_table(spark, path)
+    seasons = changed_seasons(stored, rebuilt)
     if seasons:
         known = [s for s in seasons if s is not None]
         cond = F.col(PARTITION).isin(*known) if known else F.lit(False)
         if None in seasons:
             cond = cond | F.col(PARTITION).isNull()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (rebuilt.select(*FEATURE_COLUMNS).where(cond)
-             .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        changed = F.coalesce(cond, F.lit(False))
+        merged = stored.where(~changed).unionByName(rebuilt.select(*FEATURE_COLUMNS).where(changed))
+        write_feature_table(merged, path)
     return read_feature_table(spark, path)

@@ -13,7 +13,7 @@ from crease.models import training
 from crease.plans import inputs
 from crease.plans.jobs import build_training_set, training_set
 from crease.session import scratch_path, storage_root, table_path
-from crease.sources.sinks import write_table
+from crease.sources.sinks import read_table, write_table
 
 
 def _tag(data_dir: str) -> str:
@@ -81,10 +81,10 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = training_set(spark, data_dir)
     split = prep.split_train_test(stored)
     metrics, models = training.compare_models(split, scratch_path(spark, "encoded"))
-    training.save_models(models, models_dir(spark, data_dir))
+    training.save_models(spark, models, models_dir(spark, data_dir))
     out = table_path(spark, "model_metrics")
     write_table(metrics, out)
-    return spark.read.parquet(out)
+    return read_table(spark, out)
 
 
 def predict_points(spark: SparkSession, data_dir: str, model_name: str = training.FOREST) -> DataFrame:
@@ -93,10 +93,10 @@ def predict_points(spark: SparkSession, data_dir: str, model_name: str = trainin
         raise ValueError(f"Model not found! Choose from: {', '.join(training.MODEL_NAMES)}")
     root = models_dir(spark, data_dir)
     try:
-        model = training.load_model(root, model_name)
-    except Exception:
+        model = training.load_model(spark, root, model_name)
+    except FileNotFoundError:
         compare_models(spark, data_dir)
-        model = training.load_model(root, model_name)
+        model = training.load_model(spark, root, model_name)
     return training.score_requests(model, inputs.requests(spark, data_dir))
 
 

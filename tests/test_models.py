@@ -76,7 +76,7 @@ def test_metrics_and_constant_label(spark):
 
 def test_unknown_model_name_lists_choices(spark):
     with pytest.raises(ValueError, match="Linear Regression, Random Forest, Boosted Trees"):
-        training.load_model("/nonexistent", "XGBoost")
+        training.load_model(spark, "/nonexistent", "XGBoost")
 
 
 def test_split_is_stable_disjoint_and_complete(spark):
