@@ -103,11 +103,12 @@ def rolling_means(df: DataFrame, partition: list[str], columns: dict[str, str],
              .withColumn("_last", F.row_number().over(in_bucket.orderBy(
                  *[F.col(c).desc_nulls_last() for c in APPEARANCE_ORDER])))
              .where(F.col("_last") <= n).drop("_last"))
-    previous = Window.partitionBy(*partition).orderBy(*_order()).rowsBetween(-n, -1)
+    ordered = Window.partitionBy(*partition).orderBy(*_order())
     carried = F.struct(*[F.col(c) for c in APPEARANCE_ORDER + values])
-    halo = (tails.withColumn("_prev", F.collect_list(carried).over(previous))
-            .withColumn("_first", F.row_number().over(in_bucket.orderBy(*_order())))
-            .where(F.col("_first") == 1)
+    first_of_range = F.coalesce(F.lag("_bucket", 1).over(ordered) != F.col("_bucket"), F.lit(True))
+    halo = (tails.withColumn("_prev", F.collect_list(carried).over(ordered.rowsBetween(-n, -1)))
+            .withColumn("_first", first_of_range)
+            .where(F.col("_first"))
             .select(*partition, "_bucket", F.explode("_prev").alias("_h"))
             .select(*partition, "_bucket", *[F.col(f"_h.{c}").alias(c)
                                              for c in APPEARANCE_ORDER + values])

@@ -46,6 +46,11 @@ def _feed_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def _clean_root(spark: SparkSession, data_dir: str) -> str:
+    m_path, d_path = data_file(data_dir, "cricket_matches"), data_file(data_dir, "deliveries")
+    return f"{storage_root(spark)}/clean/{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
+
+
 def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Paths of the clean match, ball and quarantine tables of the feeds in ``data_dir``.
 
@@ -54,8 +59,7 @@ def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     de-duplication shuffles run once, later jobs scan the stored tables, and
     a lost executor recomputes from them rather than from the raw feeds.
     """
-    m_path, d_path = data_file(data_dir, "cricket_matches"), data_file(data_dir, "deliveries")
-    root = f"{storage_root(spark)}/clean/{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
+    root = _clean_root(spark, data_dir)
     paths = {"matches": f"{root}/matches", "deliveries": f"{root}/deliveries",
              "quarantine": f"{root}/quarantine", "latest": f"{root}/latest_deliveries"}
     if current_version(spark, paths["matches"]) is None:
@@ -108,7 +112,29 @@ def match_bounds(spark: SparkSession, data_dir: str, buckets: int = 32) -> list[
                            buckets)
 
 
+def figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per player and match figures of a data folder, stored once per feed version.
+
+    Every player-level job (stats, venue and rolling form, features, leader
+    boards) starts from this table; storing it makes each of them a scan of
+    a table about fifty times smaller than the balls, instead of one
+    aggregation of the balls per branch of their plans.
+    """
+    from crease.operators.stats import player_match_figures
+    path = f"{_clean_root(spark, data_dir)}/figures"
+    if current_version(spark, path) is None:
+        write_table(player_match_figures(balls(spark, data_dir)), path)
+    return read_table(spark, path)
+
+
+def stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-match stats of a data folder (one row per appearance)."""
+    from crease.operators.stats import stats_from_figures
+    return stats_from_figures(figures(spark, data_dir))
+
+
 def features(spark: SparkSession, data_dir: str):
     """The player-match feature table over a data folder."""
     from crease.operators.features import player_match_features
-    return player_match_features(balls(spark, data_dir), bounds=match_bounds(spark, data_dir))
+    return player_match_features(balls(spark, data_dir), figures=figures(spark, data_dir),
+                                 bounds=match_bounds(spark, data_dir))

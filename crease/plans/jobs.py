@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from crease.operators import balls as ball_ops
 from crease.operators import features as feature_ops
 from crease.operators import approx, form, leaders, profile, quality, reports, scorecards
-from crease.operators.stats import PLAYER_STATS_CTES, player_match_figures
-from crease.operators.stats import player_match_stats as stats_op
+from crease.operators.stats import PLAYER_STATS_CTES
 from crease.plans import inputs
 from crease.session import table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
@@ -138,7 +137,7 @@ def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scorecards
 def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team, opponent, runs, credited wickets, catches and run-outs per match and player."""
-    return stats_op(inputs.balls(spark, data_dir))
+    return inputs.stats(spark, data_dir)
 
 
 def match_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,12 +180,12 @@ def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- form and features
 def venue_batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean match runs over each batter's newest five matches at a venue, per team."""
-    return form.venue_batting_form(player_match_figures(inputs.balls(spark, data_dir)))
+    return form.venue_batting_form(inputs.figures(spark, data_dir))
 
 
 def venue_bowling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wickets over each bowler's newest five matches at a venue, per team."""
-    return form.venue_bowling_form(player_match_figures(inputs.balls(spark, data_dir)))
+    return form.venue_bowling_form(inputs.figures(spark, data_dir))
 
 
 def player_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +196,7 @@ def player_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with venue form from earlier matches only."""
     return feature_ops.features_point_in_time(inputs.balls(spark, data_dir),
+                                              figures=inputs.figures(spark, data_dir),
                                               bounds=inputs.match_bounds(spark, data_dir))
 
 
@@ -240,7 +240,7 @@ def season_points_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fielding_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best fielders by catches plus run-outs in each season."""
-    return leaders.fielding_leaders(stats_op(inputs.balls(spark, data_dir)))
+    return leaders.fielding_leaders(inputs.stats(spark, data_dir))
 
 
 def batter_career(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def points_by_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams each player appeared for per season, with match counts."""
-    return leaders.player_team_seasons(stats_op(inputs.balls(spark, data_dir)))
+    return leaders.player_team_seasons(inputs.stats(spark, data_dir))
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
