@@ -12,7 +12,7 @@ from crease.session import data_file, storage_root
 from crease.sources.clean import latest_balls, latest_matches, split_valid
 from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests
 from crease.sources.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
-from crease.sources.sinks import current_version, read_table, write_table
+from crease.sources.sinks import current_version, filesystem, read_table, write_table
 
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +31,23 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_file(data_dir, "points_requests"))
 
 
-def _hadoop_status(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p
-
-
 def _feed_version(spark: SparkSession, path: str) -> str:
     """Identity of one version of a feed file: path, length and modification time."""
-    fs, p = _hadoop_status(spark, path)
+    fs, p = filesystem(spark, path)
     status = fs.getFileStatus(p)
     text = f"{fs.makeQualified(p).toString()}|{status.getLen()}|{status.getModificationTime()}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+# Layout of the shared clean tables and figures; a change to how they are
+# computed bumps it, so tables written by earlier code are not reused.
+SHARED_LAYOUT = 1
+
+
 def _clean_root(spark: SparkSession, data_dir: str) -> str:
     m_path, d_path = data_file(data_dir, "cricket_matches"), data_file(data_dir, "deliveries")
-    return f"{storage_root(spark)}/clean/{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
+    key = f"{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
+    return f"{storage_root(spark)}/clean/layout{SHARED_LAYOUT}/{key}"
 
 
 def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:

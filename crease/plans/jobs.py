@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from crease.operators import balls as ball_ops
 from crease.operators import features as feature_ops
-from crease.operators import approx, form, leaders, profile, quality, reports, scorecards
+from crease.operators import approx, form, innings, leaders, profile, quality, reports, scorecards
+from crease.operators.commentary import commentary_ball_link as link_commentary
+from crease.operators.commentary import extract_commentary as extract_pages
 from crease.operators.stats import PLAYER_STATS_CTES
 from crease.plans import inputs
 from crease.session import table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
 from crease.sources.schemas import TRAINING_SCHEMA
+from crease.plans.sql_reports import call_report, register_reports
 from crease.sources.sinks import materialize, read_table, write_table
 
 
@@ -480,24 +483,20 @@ FROM lf GROUP BY 1, 2
 # ---------------------------------------------------------------- commentary
 def extract_commentary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Extract (over label, commentary) records of every page and write the commentary table."""
-    from crease.operators.commentary import extract_commentary as extract
     out = out or table_path(spark, "commentary")
-    write_table(extract(inputs.pages(spark, data_dir)), out)
+    write_table(extract_pages(inputs.pages(spark, data_dir)), out)
     return read_table(spark, out)
 
 
 def commentary_ball_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted commentary line with its ball's batter, bowler and runs."""
-    from crease.operators.commentary import commentary_ball_link as link
-    from crease.operators.commentary import extract_commentary as extract
     p = inputs.pages(spark, data_dir)
-    return link(extract(p), p, inputs.clean_balls(spark, data_dir))
+    return link_commentary(extract_pages(p), p, inputs.clean_balls(spark, data_dir))
 
 
 # ---------------------------------------------------------------- SQL access
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register both reports as SQL table functions and call the head-to-head one for the busiest pair."""
-    from crease.plans.sql_reports import call_report, register_reports
     b = inputs.balls(spark, data_dir)
     register_reports(spark, b)
     batter, bowler = inputs.busiest(ball_ops.matches_since(b), "batter", "bowler") or ("", "")
@@ -507,27 +506,19 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- innings breakdowns
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, legal balls and wickets per batting pair and innings."""
-    from crease.operators.innings import partnerships as op
-    return op(inputs.clean_balls(spark, data_dir))
+    return innings.partnerships(inputs.clean_balls(spark, data_dir))
 
 
 def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, wickets and run rate per team, season and innings phase."""
-    from crease.operators.innings import phase_scoring as op
-    return op(inputs.balls(spark, data_dir))
+    return innings.phase_scoring(inputs.balls(spark, data_dir))
 
 
 def dismissal_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dismissals per player and kind, with the share of the player's total."""
-    from crease.operators.innings import dismissal_modes as op
-    return op(inputs.clean_balls(spark, data_dir))
+    return innings.dismissal_modes(inputs.clean_balls(spark, data_dir))
 
 
-def _innings_sql(tail: str) -> str:
-    from crease.operators import innings
-    return CLEAN_TABLES_SQL + getattr(innings, tail)
-
-
-PARTNERSHIPS_SQL = _innings_sql("PARTNERSHIPS_SQL_TAIL")
-PHASE_SCORING_SQL = _innings_sql("PHASE_SCORING_SQL_TAIL")
-DISMISSAL_MODES_SQL = _innings_sql("DISMISSAL_MODES_SQL_TAIL")
+PARTNERSHIPS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIPS_SQL_TAIL
+PHASE_SCORING_SQL = CLEAN_TABLES_SQL + innings.PHASE_SCORING_SQL_TAIL
+DISMISSAL_MODES_SQL = CLEAN_TABLES_SQL + innings.DISMISSAL_MODES_SQL_TAIL

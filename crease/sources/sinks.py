@@ -19,20 +19,21 @@ VERSION_PREFIX = "v="
 DONE_MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Create the completion marker of a folder written outside a DataFrame writer."""
-    fs, p = _fs(spark, f"{folder}/{DONE_MARKER}")
+    fs, p = filesystem(spark, f"{folder}/{DONE_MARKER}")
     fs.create(p, False).close()
 
 
@@ -42,7 +43,7 @@ def new_version_path(path: str) -> str:
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Completed version folders of a table, oldest first."""
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     out = []
