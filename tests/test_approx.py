@@ -12,11 +12,13 @@ def test_distinct_players_within_bounds(spark, tiny_dir):
     got = {(r.season, r.competition): r for r in approx.approx_distinct_players(b).collect()}
     names = b.where("match_id IS NOT NULL").select(
         "season", "competition", F.explode(F.array("batter", "bowler")).alias("n"))
-    exact = names.groupBy("season", "competition").agg(F.countDistinct("n").alias("players"))
-    balls = b.where("match_id IS NOT NULL").groupBy("season", "competition").count()
-    for r in exact.join(balls, ["season", "competition"], "left").collect():
+    exact = names.groupBy("season", "competition").agg(
+        F.countDistinct("n").alias("players"), (F.count(F.lit(1)) / 2).alias("balls"))
+    rows = exact.collect()
+    assert len(rows) == len(got)
+    for r in rows:
         g = got[(r.season, r.competition)]
-        assert g.balls == r["count"]
+        assert g.balls == r.balls
         tol = 2 if r.players < 100 else 0.05 * r.players
         assert abs(g.players - r.players) <= tol
 
