@@ -44,7 +44,8 @@ def _feed_version(spark: SparkSession, path: str) -> str:
 SHARED_LAYOUT = 1
 
 
-def _clean_root(spark: SparkSession, data_dir: str) -> str:
+def shared_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the tables shared by all jobs over this version of the feeds."""
     m_path, d_path = data_file(data_dir, "cricket_matches"), data_file(data_dir, "deliveries")
     key = f"{_feed_version(spark, m_path)}-{_feed_version(spark, d_path)}"
     return f"{storage_root(spark)}/clean/layout{SHARED_LAYOUT}/{key}"
@@ -58,7 +59,7 @@ def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
     de-duplication shuffles run once, later jobs scan the stored tables, and
     a lost executor recomputes from them rather than from the raw feeds.
     """
-    root = _clean_root(spark, data_dir)
+    root = shared_root(spark, data_dir)
     paths = {"matches": f"{root}/matches", "deliveries": f"{root}/deliveries",
              "quarantine": f"{root}/quarantine", "latest": f"{root}/latest_deliveries"}
     if current_version(spark, paths["matches"]) is None:
@@ -120,7 +121,7 @@ def figures(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation of the balls per branch of their plans.
     """
     from crease.operators.stats import player_match_figures
-    path = f"{_clean_root(spark, data_dir)}/figures"
+    path = f"{shared_root(spark, data_dir)}/figures"
     if current_version(spark, path) is None:
         write_table(player_match_figures(balls(spark, data_dir)), path)
     return read_table(spark, path)

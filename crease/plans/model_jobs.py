@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +9,10 @@ from crease.models import preprocessing as prep
 from crease.models import training
 from crease.plans import inputs
 from crease.plans.jobs import build_training_set, training_set
-from crease.session import scratch_path, storage_root, table_path
+from crease.session import scratch_path, table_path
 from crease.sources.sinks import read_table, write_table
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-
-
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready rows of the training table: gaps filled, ids and season dropped."""
     return prep.model_inputs(build_training_set(spark, data_dir))
@@ -73,7 +66,8 @@ def fit_boosted_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def models_dir(spark: SparkSession, data_dir: str) -> str:
-    return f"{storage_root(spark)}/models/{_tag(data_dir)}"
+    """Where the models trained on this version of the feeds are kept by name."""
+    return f"{inputs.shared_root(spark, data_dir)}/models"
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
