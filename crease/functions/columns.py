@@ -69,11 +69,6 @@ def count_when(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def count_when_or_null(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true, NULL when none."""
-    return F.sum(F.when(cond, F.lit(1)).cast("bigint"))
-
-
 def delivery_flags(balls):
     """Add the five boolean ball predicates as columns."""
     return (balls.withColumn("any_wicket", any_wicket())

@@ -47,7 +47,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of saved HTML files, one row per file with its path as page_id."""
-    return (spark.read.option("wholetext", "true").text(path)
+    return (spark.read.text(path, wholetext=True)
             .select(F.col("_metadata.file_path").alias("page_id"),
                     F.col("value").alias("html")))
 
