@@ -9,11 +9,13 @@ from tests.test_commentary import PAGE
 
 
 def test_delivery_flags(spark):
-    flags = {(r.match_id, r.ball): r for r in delivery_flags(deliveries_df(spark)).collect()
-             if r.match_id in (3, 4, 5)}
-    assert flags[(4, 1)].any_wicket and not flags[(4, 1)].credited_wicket and flags[(4, 1)].run_out
-    assert flags[(5, 2)].credited_wicket and flags[(5, 2)].catch is False
-    assert flags[(3, 2)].faced and not flags[(5, 1)].faced    # leg-bye faced, no-ball not
+    flags = {(r.match_id, r.over_no, r.ball): r
+             for r in delivery_flags(deliveries_df(spark)).collect()}
+    out = flags[(4, 0, 1)]
+    assert out.any_wicket and not out.credited_wicket and out.run_out
+    assert flags[(5, 0, 2)].credited_wicket and flags[(5, 0, 2)].catch is False
+    assert flags[(3, 0, 2)].faced and not flags[(5, 0, 1)].faced   # leg-bye faced, no-ball not
+    assert flags[(1, 0, 1)].catch is None                          # no dismissal kind
 
 
 def test_training_table_csv_round_trip(spark, tmp_path):
