@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.columns import count_when, legal, rate
+from crease.functions.columns import count_when, credited_wicket, legal, rate, whole_overs
 
 # Innings phases by over number (overs count from 0): powerplay 0-5, middle 6-14, death 15 on.
 PHASES = [("powerplay", 0, 5), ("middle", 6, 14), ("death", 15, None)]
@@ -33,6 +33,15 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
                  count_when(F.col("is_wicket") == 1).cast("bigint").alias("wickets")))
 
 
+def partnership_records(stands: DataFrame) -> DataFrame:
+    """Career record of every batting pair: stands, runs, balls and the best stand."""
+    return (stands.groupBy("batter_1", "batter_2")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("stands"),
+                 F.sum("runs").cast("bigint").alias("runs"),
+                 F.sum("balls").cast("bigint").alias("balls"),
+                 F.max("runs").cast("bigint").alias("best")))
+
+
 def phase_of(over):
     expr = None
     for name, lo, hi in PHASES:
@@ -52,6 +61,22 @@ def phase_scoring(balls: DataFrame) -> DataFrame:
     return agg.withColumn("run_rate", rate(F.col("runs") * 6, "legal_balls"))
 
 
+def bowler_phase_economy(deliveries: DataFrame) -> DataFrame:
+    """Per bowler and phase of innings 1 and 2: balls, whole overs, runs, credited wickets, economy.
+
+    Overs and economy follow the bowling report's rules: every ball counts
+    and overs are truncated; fewer than six balls give a NULL economy.
+    """
+    b = deliveries.where(F.col("inning").isin(1, 2) & F.col("bowler").isNotNull())
+    agg = (b.groupBy("bowler", phase_of(F.col("over_no")).alias("phase"))
+           .agg(F.count(F.lit(1)).alias("_balls"),
+                F.sum("total_runs").cast("bigint").alias("runs_conceded"),
+                count_when(credited_wicket()).cast("bigint").alias("wickets")))
+    return agg.select("bowler", "phase", F.col("_balls").cast("bigint").alias("balls"),
+                      whole_overs("_balls").alias("overs_bowled"), "runs_conceded", "wickets",
+                      rate("runs_conceded", whole_overs("_balls")).alias("economy"))
+
+
 def dismissal_modes(deliveries: DataFrame) -> DataFrame:
     """How each dismissed player got out: dismissals per kind and the share of their total."""
     out = (deliveries.where((F.col("is_wicket") == 1) & F.col("player_dismissed").isNotNull())
@@ -97,3 +122,25 @@ DISMISSAL_MODES_SQL_TAIL = """
 )
 SELECT *, CAST(dismissals AS DOUBLE) / sum(dismissals) OVER (PARTITION BY player) AS share FROM d
 """
+
+PARTNERSHIP_RECORDS_SQL_TAIL = """
+, stands AS (""" + PARTNERSHIPS_SQL_TAIL + """)
+SELECT batter_1, batter_2, CAST(count(*) AS BIGINT) AS stands, CAST(sum(runs) AS BIGINT) AS runs,
+       CAST(sum(balls) AS BIGINT) AS balls, CAST(max(runs) AS BIGINT) AS best
+FROM stands GROUP BY 1, 2
+"""
+
+BOWLER_PHASE_ECONOMY_SQL_TAIL = """
+, bp AS (
+  SELECT bowler, CASE WHEN over_no BETWEEN 0 AND 5 THEN 'powerplay'
+                      WHEN over_no BETWEEN 6 AND 14 THEN 'middle'
+                      WHEN over_no >= 15 THEN 'death' END AS phase,
+         count(*) AS n, sum(total_runs) AS runs,
+         count_if(is_wicket = 1 AND dismissal_kind IS NOT NULL AND dismissal_kind <> 'run out') AS w
+  FROM clean_deliveries WHERE inning IN (1, 2) AND bowler IS NOT NULL GROUP BY 1, 2
+)
+SELECT bowler, phase, CAST(n AS BIGINT) AS balls, CAST(n // 6 AS BIGINT) AS overs_bowled,
+       CAST(runs AS BIGINT) AS runs_conceded, CAST(w AS BIGINT) AS wickets,
+       CAST(runs AS DOUBLE) / NULLIF(n // 6, 0) AS economy
+FROM bp
+"""

@@ -519,6 +519,18 @@ def dismissal_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.dismissal_modes(inputs.clean_balls(spark, data_dir))
 
 
+def partnership_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career stands, runs, balls and best stand per batting pair."""
+    return innings.partnership_records(innings.partnerships(inputs.clean_balls(spark, data_dir)))
+
+
+def bowler_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balls, overs, runs, wickets and economy per bowler and innings phase."""
+    return innings.bowler_phase_economy(inputs.clean_balls(spark, data_dir))
+
+
 PARTNERSHIPS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIPS_SQL_TAIL
+PARTNERSHIP_RECORDS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIP_RECORDS_SQL_TAIL
+BOWLER_PHASE_ECONOMY_SQL = CLEAN_TABLES_SQL + innings.BOWLER_PHASE_ECONOMY_SQL_TAIL
 PHASE_SCORING_SQL = CLEAN_TABLES_SQL + innings.PHASE_SCORING_SQL_TAIL
 DISMISSAL_MODES_SQL = CLEAN_TABLES_SQL + innings.DISMISSAL_MODES_SQL_TAIL
