@@ -79,7 +79,7 @@ def quarantined_deliveries(deliveries: DataFrame) -> DataFrame:
 
 # Reference definition of the clean tables and the joined ball table, in
 # DuckDB SQL over the raw feeds registered as views under their table names.
-# Other reference queries start with this WITH list.
+# The other reference definitions in SQL start with this WITH list.
 CLEAN_TABLES_SQL = """
 WITH clean_matches AS (
   SELECT * EXCLUDE (rn) FROM (

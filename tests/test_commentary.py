@@ -20,7 +20,7 @@ PAGE = f"""<div id="comm_1">
 <div id="comm_5"><div {OVER}>19.3</div><p {TEXT}></p></div>"""
 
 
-def test_reference_page():
+def test_block_rules_page():
     assert extract_blocks(PAGE) == [("19.6", "B to A, FOUR & the win"), ("19.3", "")]
 
 
