@@ -41,7 +41,7 @@ def extract_commentary(pages: DataFrame, id_prefix: str = BLOCK_ID_PREFIX,
     # Parsing is the costly step: a table stored as a few large files would
     # otherwise be parsed by as few Python workers, so spread it over the cores.
     parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if candidates.rdd.getNumPartitions() < parallelism:
+    if not candidates.isStreaming and candidates.rdd.getNumPartitions() < parallelism:
         candidates = candidates.repartition(parallelism)
     return candidates.mapInPandas(parse, COMMENTARY_SCHEMA)
 
