@@ -125,3 +125,17 @@ def player_team_seasons(stats: DataFrame) -> DataFrame:
                 .agg(F.countDistinct("match_id").cast("bigint").alias("matches")))
     w = Window.partitionBy("player_name", "season")
     return per_team.withColumn("teams_in_season", F.count(F.lit(1)).over(w).cast("bigint"))
+
+
+def toss_effect(matches: DataFrame) -> DataFrame:
+    """How often the toss winner wins, per canonical venue and toss decision.
+
+    Only decided matches with a known toss count (a winner and a toss winner
+    present); each clean match counts once.
+    """
+    decided = matches.where(F.col("winner").isNotNull() & F.col("toss_winner").isNotNull())
+    return (decided.groupBy(canonical_venue("venue").alias("venue"), "toss_decision")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("matches"),
+                 count_when(F.col("toss_winner") == F.col("winner")).cast("bigint")
+                 .alias("toss_winner_won"))
+            .withColumn("win_share", rate("toss_winner_won", "matches")))

@@ -271,6 +271,11 @@ def player_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.player_team_seasons(inputs.stats(spark, data_dir))
 
 
+def toss_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of decided matches won by the toss winner, per canonical venue and toss decision."""
+    return leaders.toss_effect(inputs.clean_matches(spark, data_dir))
+
+
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match: raw ball rows that are repeats, superseded, late or invalid."""
     return quality.delivery_quality_report(inputs.raw_deliveries(spark, data_dir),
@@ -534,3 +539,12 @@ PARTNERSHIP_RECORDS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIP_RECORDS_SQL_TAI
 BOWLER_PHASE_ECONOMY_SQL = CLEAN_TABLES_SQL + innings.BOWLER_PHASE_ECONOMY_SQL_TAIL
 PHASE_SCORING_SQL = CLEAN_TABLES_SQL + innings.PHASE_SCORING_SQL_TAIL
 DISMISSAL_MODES_SQL = CLEAN_TABLES_SQL + innings.DISMISSAL_MODES_SQL_TAIL
+
+TOSS_EFFECT_SQL = CLEAN_TABLES_SQL + """
+SELECT """ + feature_ops._canonical_sql("venue") + """ AS venue, toss_decision,
+       CAST(count(*) AS BIGINT) AS matches,
+       CAST(count_if(toss_winner = winner) AS BIGINT) AS toss_winner_won,
+       CAST(count_if(toss_winner = winner) AS DOUBLE) / count(*) AS win_share
+FROM clean_matches WHERE winner IS NOT NULL AND toss_winner IS NOT NULL
+GROUP BY 1, 2
+"""
