@@ -180,6 +180,12 @@ def match_result_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         scorecards.innings_summary(inputs.clean_balls(spark, data_dir)))
 
 
+def chase_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of successful chases per canonical venue and first-innings total band."""
+    return scorecards.chase_success(inputs.clean_matches(spark, data_dir),
+                                    scorecards.innings_summary(inputs.clean_balls(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- form and features
 def venue_batting_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean match runs over each batter's newest five matches at a venue, per team."""
@@ -543,8 +549,12 @@ DISMISSAL_MODES_SQL = CLEAN_TABLES_SQL + innings.DISMISSAL_MODES_SQL_TAIL
 TOSS_EFFECT_SQL = CLEAN_TABLES_SQL + """
 SELECT """ + feature_ops._canonical_sql("venue") + """ AS venue, toss_decision,
        CAST(count(*) AS BIGINT) AS matches,
-       CAST(count_if(toss_winner = winner) AS BIGINT) AS toss_winner_won,
-       CAST(count_if(toss_winner = winner) AS DOUBLE) / count(*) AS win_share
+       CAST(count_if(coalesce(toss_winner = winner, false)) AS BIGINT) AS toss_winner_won,
+       CAST(count_if(coalesce(toss_winner = winner, false)) AS DOUBLE) / count(*) AS win_share
 FROM clean_matches WHERE winner IS NOT NULL AND toss_winner IS NOT NULL
 GROUP BY 1, 2
 """
+
+CHASE_SUCCESS_SQL = (CLEAN_TABLES_SQL + scorecards.INNINGS_CTES
+                     + scorecards.CHASE_SUCCESS_SQL_TAIL.replace(
+                         "{venue}", feature_ops._canonical_sql("venue")))
