@@ -25,3 +25,16 @@ def test_split_window_equals_plain(spark, seed, n):
     bounds = [5, 12, 13, 30, 44, 58]
     split = rolling_means(df, ["player_name"], cols, n, bounds)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_split_window_shuffles_by_player_and_range(spark):
+    import re
+    rows = [(m, "hot", "T", "O", m % 7) for m in range(1, 200)]
+    df = spark.createDataFrame(rows, "match_id bigint, player_name string, player_team string, "
+                                     "opponent_team string, runs long")
+    out = rolling_means(df, ["player_name"], {"avg": "runs"}, 5, [50, 100, 150])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(player_name#\d+, _bucket#\d+", plan)
+    keys = {r["_b"] for r in out.selectExpr(
+        "size(filter(array(50L, 100L, 150L), x -> x <= match_id)) AS _b").collect()}
+    assert keys == {0, 1, 2, 3}                               # the hot player spans four ranges
