@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from crease.session import storage_root
 WORD = r"[^\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ASCII_LOWER = str.maketrans(UPPER, LOWER)
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying by it maps codes one to one
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -56,3 +58,28 @@ def keep_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id")
     """The documents whose id is not in ``dropped``; rows without an id stay."""
     gone = dropped.select(F.col(id_col).alias("_gone")).distinct()
     return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+
+
+class HashArray:
+    """Values by key in arrays sorted by the keys' hashes, with an index on the top bits."""
+
+    def __init__(self, keys: np.ndarray, *values: np.ndarray):
+        hashes = keys * SPREAD
+        order = np.argsort(hashes)
+        self.hashes = np.append(hashes[order], np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.values = [np.append(v[order], np.zeros_like(v[:1]), axis=0) if len(v) else
+                       np.zeros((1, *v.shape[1:]), v.dtype) for v in values]
+        bits = max(1, int(len(keys)).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        tops = np.arange((1 << bits) + 1, dtype=np.uint64)
+        first = np.searchsorted(self.hashes[:-1], tops[:-1] << self.shift)
+        self.first = first.astype(np.int32)
+        self.longest = int(np.diff(np.append(first, len(keys))).max(initial=0))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each key and whether it is there."""
+        hashes = keys * SPREAD
+        at = self.first[hashes >> self.shift]
+        for _ in range(self.longest):
+            at += self.hashes[at] < hashes
+        return at, (self.hashes[at] == hashes) & (at < len(self.hashes) - 1)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import exact_dedup as exact
-from crease.llm import license_scan, mixing, url_filter, warc
+from crease.llm import decontamination, language_id, license_scan, mixing, toxicity, url_filter, warc
 from crease.session import data_file, scratch_path
 
 SITE_RULES = (
@@ -49,3 +49,27 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path, with_payload=False).where("kind = 'record'").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
         F.col("file").alias("archive"), F.col("offset").alias("archive_offset"))
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in the given fold, by the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity; a third of the documents lend no labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = toxicity.score_toxicity(docs, labels.where(~_in_fold(3, 1)))
+    return scored.select("doc_id", _in_fold(3, 1).alias("held_out"), "score", "predicted", "evidence")
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is not learned from."""
+    found = language_id.identify_language(_table(spark, data_dir, "documents"), ~_in_fold(4, 2))
+    return found.select("doc_id", _in_fold(4, 2).alias("held_out"), "lang_pred", "score",
+                        "cross_entropy", "reliable")
+
+
+def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain benchmark items, with the items and where they stand."""
+    return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
