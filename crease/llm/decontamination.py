@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from crease.llm.common import SPREAD, HashArray, pieces
 
+FILTER = 20  # bits of a q-gram's hash in the first, coarse test
+LOT = 1 << 17  # characters searched together
 Q = 12  # bytes in a q-gram: long enough to be rare in unrelated text
 
 
@@ -24,11 +26,10 @@ def qgrams(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the q-gram that starts at each byte. Chance collisions only add
     regions to verify."""
     n = max(0, len(data) - Q + 1)
-    grams = np.zeros(n, np.uint64)
-    for i in range(Q):
-        grams *= SPREAD
-        grams += data[i:n + i]
-    return grams
+    fours = data[:len(data) - 3].astype(np.uint64)
+    for i in range(1, 4):
+        fours |= data[i:len(data) - 3 + i].astype(np.uint64) << np.uint64(8 * i)
+    return ((fours[:n] * SPREAD + fours[4:n + 4]) * SPREAD + fours[8:n + 8]) * SPREAD
 
 
 def edit_budget(length: np.ndarray, share: float) -> np.ndarray:
@@ -68,19 +69,31 @@ class ItemIndex:
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
         known, start, n = np.unique(every[order], return_index=True, return_counts=True)
         self.known = HashArray(known, start, n)
+        self.filter = np.zeros(1 << FILTER, bool)
+        self.filter[known >> np.uint64(64 - FILTER)] = True
         self.band = int(self.budget.max()) + 1
 
-    def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """item, place and edits for each region that the item matches.
+    def shared(self, parts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The parts that share enough q-grams with the items to match one: the part's
+        number, the shared q-grams and their places. No q-gram spans two parts, since
+        normalised text has no line breaks."""
+        grams = qgrams(np.frombuffer(b"\n".join(parts), np.uint8))
+        where = np.flatnonzero(self.filter[grams >> np.uint64(64 - FILTER)])
+        where = where[self.known.find(grams[where])[1]]
+        starts = np.cumsum([0] + [len(part) + 1 for part in parts])
+        limits = np.searchsorted(where, starts)
+        for part in np.flatnonzero(np.diff(limits) >= self.least.min()):
+            own = where[limits[part]:limits[part + 1]]
+            yield int(part), grams[own], own - starts[part]
+
+    def search(self, text: np.ndarray, grams: np.ndarray, where: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """item, place and edits for each region that an item matches.
 
         With at most k edits an item of n bytes keeps n - q + 1 - kq of its q-grams,
         and their diagonals (place in the text less place in the item) differ by at
         most k. So they fall in two neighbouring bands of more than k diagonals.
         """
-        if len(text) < Q:
-            return
-        at, there = self.known.find(qgrams(text))
-        where, at = np.flatnonzero(there), at[there]
+        at, _ = self.known.find(grams)
         start, n = self.known.values[0][at], self.known.values[1][at]
         hit = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
         item = self.item[hit]
@@ -137,15 +150,16 @@ def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, least: int,
         overlap = int(index.length.max() + 4 * index.band)
         for batch in batches:
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            for row, text in enumerate(batch["text"]):
-                passed = 0
-                for _, parts in pieces([normalise(text)], 1 << 19, overlap):
-                    for part in parts:
-                        data = np.frombuffer(part.encode(), np.uint8)
-                        for item, place, edits in index.search(data):
-                            best[row, item] = min(best.get((row, item), (edits, passed + place)),
-                                                  (edits, passed + place))
-                        passed += len(part[:1 << 19].encode())
+            passed = np.zeros(len(batch), int)  # bytes of each text in earlier pieces
+            for rows, parts in pieces(map(normalise, batch["text"]), LOT, overlap):
+                data = [part.encode() for part in parts]
+                for part, grams, where in index.shared(data):
+                    row = rows[part]
+                    for item, place, edits in index.search(np.frombuffer(data[part], np.uint8), grams, where):
+                        found = edits, int(passed[row]) + place
+                        best[row, item] = min(best.get((row, item), found), found)
+                for row, part in zip(rows, parts):
+                    passed[row] += len(part[:LOT].encode()) if len(part) > LOT else len(part.encode())
             rows, items = np.array(list(best) or np.zeros((0, 2)), int).reshape(-1, 2).T
             edits, places = np.array(list(best.values()) or np.zeros((0, 2)), int).reshape(-1, 2).T
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "item_id": index.ids[items],

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm import exact_dedup as exact
-from crease.llm import decontamination, language_id, license_scan, mixing, toxicity, url_filter, warc
+from crease.llm import jaccard_join as jaccard
+from crease.llm import (decontamination, language_id, license_scan, mixing, suffix_dedup, toxicity,
+                        url_filter, warc)
 from crease.session import data_file, scratch_path
 
 SITE_RULES = (
@@ -73,3 +75,13 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain benchmark items, with the items and where they stand."""
     return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles overlap by 85 % or more."""
+    return jaccard.jaccard_components(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred earlier."""
+    return suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), least=100).drop("kept")
