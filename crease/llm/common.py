@@ -54,9 +54,16 @@ def pieces(texts: Iterable[str | None], limit: int = 1 << 19, overlap: int = 0
         yield rows, parts
 
 
+def small_or_shuffled(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df`` computed once, and marked to be sent to all tasks if it has few rows. Rows
+    should be short, like ids; with more of them a join shuffles both sides."""
+    df = settle(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def keep_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents whose id is not in ``dropped``; rows without an id stay."""
-    gone = dropped.select(F.col(id_col).alias("_gone")).distinct()
+    gone = small_or_shuffled(dropped.select(F.col(id_col).alias("_gone")).distinct())
     return docs.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
 
 

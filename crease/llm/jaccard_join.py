@@ -5,15 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.llm.common import LOWER, SPREAD, UPPER, settle
+from crease.llm.common import LOWER, SPREAD, UPPER, settle, small_or_shuffled
 from crease.llm.graph import components
 
 SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -159,8 +159,24 @@ def similar_sets(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return similar
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _shared_enough(percent: int) -> Column:
+    """Whether the documents a and b (sizes a_n and b_n) share enough rare shingles.
+
+    With an overlap of k, at most a_n - k shingles of a are missing in b. So of the
+    a_n - percent * a_n + 1 rarest ones of whichever document ends its list first, at
+    least k - percent * a_n + 1 are on both lists.
+    """
+    return F.expr(f"shared >= ({percent} * (a_n + b_n) + {99 + percent}) DIV {100 + percent}"
+                  f" - ({percent} * greatest(a_n, b_n) + 99) DIV 100 + 1")
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, levels, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
+                ordered(s, levels.value).tobytes() for s in shingle_sets(batch["text"], size)]})
+
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, group in batch.groupby("a"):
@@ -168,6 +184,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 good = similar_sets(probe, [np.frombuffer(s, np.uint64) for s in group["b_set"]], percent)
                 yield group.loc[good, ["a", "b"]]
 
+    pairs = settle(pairs.select("a", "b"))
+    ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = settle(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+                  .mapInPandas(read, "doc_id long, tokens binary"))
     a, b = (sets.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"{c}_set")) for c in "ab")
     return settle(pairs.join(b, "b").join(a, "a").mapInPandas(verify, "a long, b long"))
 
@@ -182,9 +202,10 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     document with the sets of each.
 
     Equal sets are merged first. Similar sets share one of their rarest shingles, so
-    only documents that meet in such a shingle are compared. To spare dense groups all
-    their pairs, each document is first compared with one leader per round, the same
-    for most of its group; then what still meets across groups is compared in full.
+    only documents that meet in such a shingle, and share as many as similar sets must,
+    are compared. To spare dense groups all their pairs, each document is first compared
+    with one leader, the same for most of its group; then what still meets across groups
+    is compared in full.
     """
     levels = docs.sparkSession.sparkContext.broadcast(rarity_levels(docs, size))
 
@@ -201,50 +222,39 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
             yield out
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    read_docs = settle(docs.select("doc_id", "text").mapInPandas(
-        read, f"doc_id {id_type}, n_shingles long, same binary, rare array<long>"))
-    usable = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = usable.groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by(
+    read_docs = docs.select("doc_id", "text").mapInPandas(
+        read, f"doc_id {id_type}, n_shingles long, same binary, rare array<long>")
+    firsts = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by(
         F.struct("n_shingles", "rare"), "doc_id").alias("set"))
     meets = firsts.select(F.col("first").alias("doc_id"), F.col("set.n_shingles").alias("n"),
                           F.explode("set.rare").alias("token"))
     by_token = Window.partitionBy("token")
     meets = settle(meets.withColumn("others", F.count("*").over(by_token)).where("others > 1").drop("others"))
-    sets = _sets_of(docs, meets.select("doc_id").distinct(), levels, size)
 
-    links = _leader_links(meets, sets, percent)
-    groups = components(links)
-    rest = _verify(_pairs_across(meets, groups, percent), sets, percent)
-    copies = (usable.join(firsts.select("same", "first"), "same")
+    verify = partial(_verify, docs=docs, levels=levels, size=size, percent=percent)
+    links = verify(_leader_pairs(meets, percent))
+    rest = verify(_pairs_across(meets, components(links), percent))
+    # Read again without the shingles: they take more room than a second reading takes time.
+    read_docs = settle(read_docs.drop("rare"))
+    usable = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    firsts = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
+    copies = (usable.join(firsts, "same")
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
     whole = components(links.unionAll(rest).unionAll(copies))
     return (read_docs.join(whole.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, levels, size: int) -> DataFrame:
-    """doc_id and the ordered shingles of the given documents."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
-                ordered(s, levels.value).tobytes() for s in shingle_sets(batch["text"], size)]})
-
-    return settle(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                  .mapInPandas(read, "doc_id long, tokens binary"))
-
-
-def _leader_links(meets: DataFrame, sets: DataFrame, percent: int, rounds: int = 2) -> DataFrame:
-    """Links of documents to leaders: in each round, of all documents that a document
-    meets, the one that comes first in an order drawn anew."""
-    links = None
-    for turn in range(rounds):
-        rank = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("rank"), F.col("doc_id").alias("id"))
-        first = meets.groupBy("token").agg(F.min(rank).alias("leader"))
-        chosen = (meets.join(first, "token").groupBy("doc_id").agg(F.min("leader").alias("leader"))
-                  .select(F.col("leader.id").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
-        found = _verify(chosen, sets, percent)
-        links = found if links is None else links.unionAll(found)
-    return links
+def _leader_pairs(meets: DataFrame, percent: int) -> DataFrame:
+    """For each document one that it meets: the first in an arbitrary order of all."""
+    rank = F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("id"))
+    first = meets.groupBy("token").agg(F.min(rank).alias("leader"))
+    chosen = (meets.join(first, "token").where(F.col("leader.id") != F.col("doc_id"))
+              .groupBy("doc_id").agg(F.min("leader").alias("leader"))
+              .select(F.col("leader.id").alias("a"), F.col("doc_id").alias("b")))
+    a, b = (meets.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), "token") for c in "ab")
+    return (chosen.join(b, "b").join(a, ["a", "token"]).groupBy("a", "b", "a_n", "b_n")
+            .agg(F.count("*").alias("shared")).where(_shared_enough(percent)))
 
 
 def _pairs_across(meets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -260,7 +270,7 @@ def _pairs_across(meets: DataFrame, groups: DataFrame, percent: int) -> DataFram
                        .drop("low", "high"))
     a, b = (open_ones.select("token", F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"),
                              F.col("component").alias(f"{c}_in")) for c in "ab")
-    fits = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (
-        (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") < F.col("b"))))
-    return (a.join(b, "token").where((F.col("a_in") != F.col("b_in")) & (F.col("a_n") <= F.col("b_n")) & fits)
-            .select("a", "b").distinct())
+    fits = ((F.col("a_n") * 100 >= F.col("b_n") * percent)
+            & (F.struct("a_n", "a") < F.struct("b_n", "b")) & (F.col("a_in") != F.col("b_in")))
+    return (a.join(b, "token").where(fits).groupBy("a", "b", "a_n", "b_n")
+            .agg(F.count("*").alias("shared")).where(_shared_enough(percent)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from crease.llm.common import SPREAD
 
 GRAM = 32  # bytes in the anchors' grams
 SEGMENT = 1 << 17  # bytes of a text handled at once
+BLOCK = 16  # neighbouring suffixes that travel together
 PENDING = 10_000  # occurrences that wait for a left neighbour that differs
 
 
@@ -37,7 +39,8 @@ def anchors(data: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     """Group the strings of ``least`` bytes by the gram with the smallest hash in each.
 
     Returns for each group the gram's hash, a hash of all bytes that its strings cover,
-    where the first string starts and how many bytes they cover. Equal strings have
+    where the first string starts, how many bytes they cover, and how far into them the
+    gram is. Equal strings have
     equal anchors at the same offset, wherever they stand.
     """
     hashes = gram_hashes(data)
@@ -55,19 +58,19 @@ def anchors(data: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
     content = covers.astype(np.uint64)
     for at in range(0, 2 * least, GRAM):  # the last grams overlap, so that every byte counts
         content = _mix(content + hashes[first + np.minimum(at, covers - GRAM)])
-    return hashes[anchor[first]], content, first, covers
+    return hashes[anchor[first]], content, first, covers, anchor[first] - first
 
 
 def find_anchors(docs: DataFrame, least: int) -> DataFrame:
-    """The anchors of all texts: gram, content, doc_id, start and covers."""
+    """The anchors of all texts: gram, content, doc_id, start, covers and inside."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lot, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 for at in range(0, len(data) - least + 1, SEGMENT):
-                    gram, content, start, covers = anchors(data[at:at + SEGMENT + least - 1], least)
-                    lot.append((gram, content, np.full(len(gram), doc_id), start + at, covers))
+                    gram, content, start, covers, inside = anchors(data[at:at + SEGMENT + least - 1], least)
+                    lot.append((gram, content, np.full(len(gram), doc_id), start + at, covers, inside))
                     size += len(gram)
                 if size > 50_000:
                     yield _anchor_frame(lot)
@@ -76,17 +79,17 @@ def find_anchors(docs: DataFrame, least: int) -> DataFrame:
                 yield _anchor_frame(lot)
 
     return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(
-        find, "gram long, content long, doc_id long, start long, covers int")
+        find, "gram long, content long, doc_id long, start long, covers int, inside int")
 
 
 def _anchor_frame(lot: list[tuple]) -> pd.DataFrame:
-    gram, content, doc_id, start, covers = map(np.concatenate, zip(*lot))
+    gram, content, doc_id, start, covers, inside = map(np.concatenate, zip(*lot))
     return pd.DataFrame({"gram": gram.view(np.int64), "content": content.view(np.int64),
-                         "doc_id": doc_id, "start": start, "covers": covers})
+                         "doc_id": doc_id, "start": start, "covers": covers, "inside": inside})
 
 
 def repeated_anchors(found: DataFrame) -> DataFrame:
-    """doc_id, start, covers and whole, for anchors whose gram occurs more than once.
+    """doc_id, start, covers, inside and whole, for anchors whose gram occurs more than once.
 
     ``whole`` marks those whose covered bytes all occurred earlier. Of the others,
     those whose gram has company are candidates for shorter repeats.
@@ -104,35 +107,61 @@ def repeated_anchors(found: DataFrame) -> DataFrame:
             mixed = np.minimum.reduceat(content, runs) != np.maximum.reduceat(content, runs)
             mixed[[0, -1]] = True  # these may go on in the next batch or come from the last one
             last = gram[-1], content[-1]
-            yield batch.loc[whole | np.repeat(mixed, lengths), ["doc_id", "start", "covers"]].assign(
+            yield batch.loc[whole | np.repeat(mixed, lengths), ["doc_id", "start", "covers", "inside"]].assign(
                 whole=whole[whole | np.repeat(mixed, lengths)])
 
     return found.repartition("gram").sortWithinPartitions("gram", "content", "doc_id", "start").mapInPandas(
-        split, "doc_id long, start long, covers int, whole boolean")
+        split, "doc_id long, start long, covers int, inside int, whole boolean")
 
 
 def candidate_suffixes(docs: DataFrame, candidates: DataFrame, least: int) -> DataFrame:
-    """The suffixes that start in the candidates' stretches, up to the stretch's end.
+    """The suffixes that start in the candidates' stretches, sorted within partitions
+    that hold all suffixes with the same first ``least`` bytes.
 
-    Returns suffix, before (the byte in front, -1 at a stretch's start), doc_id and start.
+    A stretch travels in blocks of ``BLOCK`` neighbouring suffixes, counted from its gram.
+    All of them have the same bytes in the middle, and so does every equal suffix in a
+    block elsewhere; these bytes choose the partition. Returns suffix, before (the byte
+    in front, -1 at a block's start), doc_id and start. A suffix ends with its block.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text, stretches in zip(batch["doc_id"], batch["text"], batch["stretches"]):
                 data = text.encode()
-                for start, covers in ((s["start"], s["covers"]) for s in stretches):
-                    end = start + covers
-                    rows += [(data[p:end], data[p - 1] if p > start else -1, doc_id, p)
-                             for p in range(start, end - least + 1)]
-                    if len(rows) > 20_000:
-                        yield pd.DataFrame(rows, columns=["suffix", "before", "doc_id", "start"])
-                        rows = []
-            yield pd.DataFrame(rows, columns=["suffix", "before", "doc_id", "start"])
+                for start, covers, inside in ((s["start"], s["covers"], s["inside"]) for s in stretches):
+                    gram, last = start + inside, start + covers - least
+                    for block in range((gram - last) // BLOCK, inside // BLOCK + 1):
+                        high = gram - block * BLOCK  # where the block's last suffix starts
+                        low, high_here = max(start, high - BLOCK + 1), min(last, high)
+                        middle = data[high:high - BLOCK + 1 + least]
+                        rows.append((zlib.crc32(middle) << 32 | zlib.adler32(middle),
+                                     data[low:high_here + least], doc_id, low))
+            yield pd.DataFrame(rows, columns=["middle", "bytes", "doc_id", "low"]).astype({"middle": "uint64"}
+                                                                                       ).astype({"middle": "int64"})
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000]
+                yield pd.DataFrame([
+                    (data[i:], data[i - 1] if i else -1, doc_id, low + i)
+                    for data, doc_id, low in zip(part["bytes"], part["doc_id"].tolist(), part["low"].tolist())
+                    for i in range(len(data) - least + 1)], columns=["suffix", "before", "doc_id", "start"])
+
+    by_doc = candidates.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "covers", "inside")).alias("stretches"))
+    blocks = _with_text(docs, by_doc, "inner").mapInPandas(
+        cut, "middle long, bytes binary, doc_id long, low long")
+    return (blocks.repartition("middle")
+            .mapInPandas(spread, "suffix binary, before int, doc_id long, start long")
+            .sortWithinPartitions("suffix", "doc_id", "start"))
+
 
-    by_doc = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("start", "covers")).alias("stretches"))
-    return docs.select("doc_id", "text").join(by_doc, "doc_id").mapInPandas(
-        cut, "suffix binary, before int, doc_id long, start long")
+def _with_text(docs: DataFrame, by_doc: DataFrame, how: str) -> DataFrame:
+    """Join texts with a table by doc_id. The key is a struct, which is never null, so
+    that inner and left joins shuffle the texts alike and Spark does it only once."""
+    keyed = docs.select(F.struct("doc_id").alias("key"), "doc_id", "text")
+    return keyed.join(by_doc.select(F.struct("doc_id").alias("key"), by_doc.columns[1]), "key", how)
 
 
 def common_prefixes(suffixes: list[bytes]) -> np.ndarray:
@@ -211,9 +240,7 @@ def later_occurrences(suffixes: DataFrame, least: int) -> DataFrame:
             scan.step(0, last[:2], *last[:2])
             yield pd.DataFrame(scan.out, columns=["doc_id", "start", "covers"], dtype=np.int64)
 
-    head = F.xxhash64(F.substring("suffix", 1, least))
-    return (suffixes.repartition(head).sortWithinPartitions("suffix", "doc_id", "start")
-            .mapInPandas(scan, "doc_id long, start long, covers int"))
+    return suffixes.mapInPandas(scan, "doc_id long, start long, covers int")
 
 
 def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -229,11 +256,11 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     ``least`` bytes is anchored at one of its grams; stretches around equal anchors
     that are equal as a whole (by a 64-bit hash) need no closer look, however many
     there are. For the rest a suffix array, spread over the cluster by the suffixes'
-    first ``least`` bytes, yields the maximal repeats.
+    content, yields the maximal repeats.
     """
     anchored = repeated_anchors(find_anchors(docs, least))
     suffixes = candidate_suffixes(docs, anchored.where("NOT whole"), least)
-    spans = anchored.where("whole").drop("whole").unionAll(later_occurrences(suffixes, least))
+    spans = anchored.where("whole").select("doc_id", "start", "covers").unionAll(later_occurrences(suffixes, least))
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "covers")).alias("spans"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -252,5 +279,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(rest), n, hashlib.sha256(rest).hexdigest(), rest))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return docs.select("doc_id", "text").join(by_doc, "doc_id", "left").mapInPandas(
+    return _with_text(docs, by_doc, "left").mapInPandas(
         cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
