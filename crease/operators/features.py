@@ -134,40 +134,6 @@ def best_performances(features: DataFrame) -> DataFrame:
     return features.orderBy(F.col("player_name").asc_nulls_first(), F.col("fantasy_points").desc())
 
 
-# Reference definitions in DuckDB SQL: WITH-list entries after the player
-# stats and venue form entries, giving ``features`` and ``features_pit``.
-_APPEARANCE_WINDOW = ("ORDER BY match_id NULLS FIRST, player_team NULLS FIRST, "
-                      "opponent_team NULLS FIRST ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING")
-_POINTS_SQL = ("CAST(coalesce(wickets_taken, 0) * 25 + coalesce(runs_scored, 0) * 2 "
-               "+ coalesce(catches_taken, 0) * 4 + coalesce(runouts, 0) * 4 AS BIGINT)")
-FEATURE_CTES = f"""
-, hist AS (
-  SELECT *, avg(runs_scored) OVER w AS avg_runs_last_5, avg(wickets_taken) OVER w AS avg_wickets_last_5
-  FROM stats WINDOW w AS (PARTITION BY player_name {_APPEARANCE_WINDOW})
-), features AS (
-  SELECT h.match_id, h.season, h.venue, h.player_name, coalesce(h.player_team, '') AS player_team,
-         h.opponent_team, runs_scored, wickets_taken, catches_taken, runouts, avg_runs_last_5,
-         x.avg_runs AS avg_runs_last_5_venue, avg_wickets_last_5,
-         x.avg_runs AS avg_wickets_last_5_venue, {_POINTS_SQL} AS fantasy_points
-  FROM hist h LEFT JOIN vbat x
-    ON x.player = h.player_name AND x.team = h.player_team AND x.venue = h.venue
-), pit_base AS (
-  SELECT s.*, a.w AS any_w FROM stats s
-  LEFT JOIN anywk a ON a.match_id = s.match_id AND a.name = s.player_name
-), features_pit AS (
-  SELECT match_id, season, venue, player_name, coalesce(player_team, '') AS player_team,
-         opponent_team, runs_scored, wickets_taken, catches_taken, runouts,
-         avg(runs_scored) OVER w AS avg_runs_last_5,
-         avg(runs_scored) OVER v AS avg_runs_last_5_venue,
-         avg(wickets_taken) OVER w AS avg_wickets_last_5,
-         avg(any_w) OVER v AS avg_wickets_last_5_venue, {_POINTS_SQL} AS fantasy_points
-  FROM pit_base
-  WINDOW w AS (PARTITION BY player_name {_APPEARANCE_WINDOW}),
-         v AS (PARTITION BY player_name, venue {_APPEARANCE_WINDOW})
-)
-"""
-
-
 def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
@@ -186,20 +152,6 @@ def _pitch_sql(col: str) -> str:
     return f"(CASE {cases} ELSE '{venue_fns.DEFAULT_PITCH}' END)"
 
 
-TRAINING_CTES = f"""
-, canon AS (
-  SELECT * REPLACE ({_canonical_sql('venue')} AS venue) FROM features
-), training AS (
-  SELECT match_id, season, venue, player_name, player_team, opponent_team,
-         avg_runs_last_5 AS avg_runs_last_5_innings,
-         avg_runs_last_5_venue AS avg_runs_last_5_innings_at_that_venue, avg_wickets_last_5,
-         avg_wickets_last_5_venue AS avg_wickets_last_5_innings_at_that_venue, fantasy_points,
-         {_pitch_sql('venue')} AS pitch_nature
-  FROM canon
-  WHERE season IS NOT NULL AND season NOT IN ({_sql_list(EXCLUDED_SEASONS)})
-)
-"""
-
 CANONICAL_VENUES_SQL_TAIL = f"""
 SELECT venue, {_canonical_sql('venue')} AS canonical_venue
 FROM (SELECT DISTINCT venue FROM clean_matches)

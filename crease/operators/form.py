@@ -118,29 +118,3 @@ def rolling_means(df: DataFrame, partition: list[str], columns: dict[str, str],
     for out, value in columns.items():
         both = both.withColumn(out, F.avg(F.col(value).cast("double")).over(frame))
     return both.where(~F.col("_halo")).drop("_bucket", "_halo")
-
-
-# Reference definitions in DuckDB SQL: WITH-list entries after the player
-# stats entries, giving ``vbat`` and ``vbowl``.
-VENUE_FORM_CTES = """
-, bm AS (
-  SELECT DISTINCT batter AS player, batting_team AS team, venue, match_id FROM balls
-  WHERE batter IS NOT NULL
-), bmr AS (
-  SELECT *, dense_rank() OVER (PARTITION BY player, venue ORDER BY match_id DESC) AS rn FROM bm
-), vbat AS (
-  SELECT t.player, t.team, t.venue, avg(CAST(b.runs AS DOUBLE)) AS avg_runs,
-         CAST(count(*) AS BIGINT) AS matches
-  FROM bmr t JOIN bat b ON t.player = b.name AND t.match_id = b.match_id
-  WHERE t.rn <= 5 GROUP BY 1, 2, 3
-), wm AS (
-  SELECT DISTINCT bowler AS player, bowling_team AS team, venue, match_id FROM balls
-  WHERE bowler IS NOT NULL
-), wmr AS (
-  SELECT *, dense_rank() OVER (PARTITION BY player, venue ORDER BY match_id DESC) AS rn FROM wm
-), vbowl AS (
-  SELECT t.player, t.team, t.venue, avg(CAST(a.w AS DOUBLE)) AS avg_wickets
-  FROM wmr t JOIN anywk a ON t.player = a.name AND t.match_id = a.match_id
-  WHERE t.rn <= 5 GROUP BY 1, 2, 3
-)
-"""

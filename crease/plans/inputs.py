@@ -32,16 +32,19 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_version(spark: SparkSession, path: str) -> str:
-    """Identity of one version of a feed file: path, length and modification time."""
+    """Identity of one version of a feed: path, length and modification time of every
+    file in it, those in subfolders included."""
     fs, p = filesystem(spark, path)
-    status = fs.getFileStatus(p)
-    text = f"{fs.makeQualified(p).toString()}|{status.getLen()}|{status.getModificationTime()}"
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
 # Layout of the shared clean tables and figures; a change to how they are
 # computed bumps it, so tables written by earlier code are not reused.
-SHARED_LAYOUT = 1
+SHARED_LAYOUT = 2
 
 
 def shared_root(spark: SparkSession, data_dir: str) -> str:
@@ -51,25 +54,27 @@ def shared_root(spark: SparkSession, data_dir: str) -> str:
     return f"{storage_root(spark)}/clean/layout{SHARED_LAYOUT}/{key}"
 
 
-def clean_tables(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def clean_tables(spark: SparkSession, data_dir: str, rewrite: str | None = None) -> dict[str, str]:
     """Paths of the clean match, ball and quarantine tables of the feeds in ``data_dir``.
 
     They are written once per version of the raw feed files under the storage
     root and then shared by every job, as the load jobs' outputs are: the
     de-duplication shuffles run once, later jobs scan the stored tables, and
-    a lost executor recomputes from them rather than from the raw feeds.
+    a lost executor recomputes from them rather than from the raw feeds. ``rewrite``
+    names a table, ``matches`` or ``deliveries``, to read from its feed and write anew.
+    Balls are stored in playing order, so a search for one match skips the other files.
     """
     root = shared_root(spark, data_dir)
     paths = {"matches": f"{root}/matches", "deliveries": f"{root}/deliveries",
              "quarantine": f"{root}/quarantine", "latest": f"{root}/latest_deliveries"}
-    if current_version(spark, paths["matches"]) is None:
+    if rewrite == "matches" or current_version(spark, paths["matches"]) is None:
         write_table(latest_matches(raw_matches(spark, data_dir)), paths["matches"])
-    if current_version(spark, paths["deliveries"]) is None:
+    if rewrite == "deliveries" or current_version(spark, paths["deliveries"]) is None:
         latest = spark.read.parquet(
             write_table(latest_balls(raw_deliveries(spark, data_dir)), paths["latest"]))
         clean, quarantine = split_valid(latest)
         write_table(quarantine, paths["quarantine"])
-        write_table(clean, paths["deliveries"])
+        write_table(clean, paths["deliveries"], sort_by=["match_id", "inning", "over_no", "ball"])
     return paths
 
 

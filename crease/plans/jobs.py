@@ -15,7 +15,6 @@ from crease.operators import features as feature_ops
 from crease.operators import approx, form, innings, leaders, profile, quality, reports, scorecards
 from crease.operators.commentary import commentary_ball_link as link_commentary
 from crease.operators.commentary import extract_commentary as extract_pages
-from crease.operators.stats import PLAYER_STATS_CTES
 from crease.plans import inputs
 from crease.session import table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
@@ -32,6 +31,7 @@ def load_matches(spark: SparkSession, data_dir: str, out: str | None = None) ->
     otherwise it is the shared clean table of this version of the feed.
     """
     if out is None:
+        inputs.clean_tables(spark, data_dir, rewrite="matches")
         return inputs.clean_matches(spark, data_dir)
     write_table(latest_matches(inputs.raw_matches(spark, data_dir)), out)
     return read_table(spark, out)
@@ -46,6 +46,7 @@ def load_deliveries(spark: SparkSession, data_dir: str, out: str | None = None,
     tables are the shared clean tables of this version of the feed.
     """
     if out is None:
+        inputs.clean_tables(spark, data_dir, rewrite="deliveries")
         return inputs.clean_balls(spark, data_dir)
     quarantine_out = quarantine_out or f"{out}_quarantine"
     latest = spark.read.parquet(write_table(latest_balls(inputs.raw_deliveries(spark, data_dir)),
@@ -103,11 +104,17 @@ def opponent_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.opponent_report(inputs.balls(spark, data_dir))
 
 
+def _both_or_neither(*names: str | None) -> None:
+    if names.count(None) == 1:
+        raise ValueError("a lookup needs both names, or neither for the busiest pair")
+
+
 def opponent_report_lookup(spark: SparkSession, data_dir: str, player: str | None = None,
                            opponent: str | None = None) -> DataFrame:
     """The opponent report for one player and team (by default the busiest pair)."""
+    _both_or_neither(player, opponent)
     b = inputs.balls_since(spark, data_dir)
-    if player is None or opponent is None:
+    if player is None:
         player, opponent = inputs.busiest(b, "batter", "bowling_team") or ("", "")
     return reports.opponent_report_lookup(reports.opponent_report(b, since=None), player, opponent)
 
@@ -125,8 +132,9 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 def head_to_head_lookup(spark: SparkSession, data_dir: str, batter: str | None = None,
                         bowler: str | None = None) -> DataFrame:
     """One batter against one bowler (by default the pair with the most balls from 2010)."""
+    _both_or_neither(batter, bowler)
     b = inputs.balls_since(spark, data_dir)
-    if batter is None or bowler is None:
+    if batter is None:
         batter, bowler = inputs.busiest(b, "batter", "bowler") or ("", "")
     return reports.head_to_head_lookup(reports.head_to_head(b, since=None), batter, bowler)
 
@@ -136,7 +144,6 @@ def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.matchup_matrix(inputs.balls(spark, data_dir))
 
 
-
 # ---------------------------------------------------------------- scorecards
 def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team, opponent, runs, credited wickets, catches and run-outs per match and player."""
@@ -239,7 +246,6 @@ def training_set(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_table(spark, out, TRAINING_SCHEMA)
 
 
-
 # ---------------------------------------------------------------- leaders and careers
 def season_points_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most fantasy points in each season."""
@@ -370,50 +376,13 @@ SELECT r.* FROM report r, top
 WHERE lower(r.batter) = lower(top.tb) AND lower(r.bowler) = lower(top.tw)
 """
 
-_FEATURE_SQL = (CLEAN_TABLES_SQL + PLAYER_STATS_CTES + form.VENUE_FORM_CTES
-                + feature_ops.FEATURE_CTES)
-PLAYER_MATCH_STATS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + "SELECT * FROM stats"
-VENUE_BATTING_FORM_SQL = _FEATURE_SQL + "SELECT * FROM vbat"
-VENUE_BOWLING_FORM_SQL = _FEATURE_SQL + "SELECT * FROM vbowl"
-PLAYER_MATCH_FEATURES_SQL = _FEATURE_SQL + "SELECT * FROM features"
-FEATURES_POINT_IN_TIME_SQL = _FEATURE_SQL + "SELECT * FROM features_pit"
-BEST_PERFORMANCES_SQL = (_FEATURE_SQL
-                         + "SELECT * FROM features ORDER BY player_name NULLS FIRST, fantasy_points DESC")
-TRAINING_SET_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + "SELECT * FROM training ORDER BY match_id"
 CANONICAL_VENUES_SQL = CLEAN_TABLES_SQL + feature_ops.CANONICAL_VENUES_SQL_TAIL
 PITCH_NATURE_SQL = CLEAN_TABLES_SQL + feature_ops.PITCH_NATURE_SQL_TAIL
-MATCH_SCORECARD_SQL = CLEAN_TABLES_SQL + scorecards.MATCH_SCORECARD_CTES + "SELECT * FROM scorecard"
-MATCH_SCORECARD_LOOKUP_SQL = (CLEAN_TABLES_SQL + scorecards.MATCH_SCORECARD_CTES
-                              + "SELECT * FROM scorecard WHERE match_id = (SELECT max(match_id) FROM balls)")
 RANK_IN_MATCH_SQL = CLEAN_TABLES_SQL + scorecards.RANK_IN_MATCH_SQL_TAIL
 INNINGS_SUMMARY_SQL = CLEAN_TABLES_SQL + scorecards.INNINGS_CTES + "SELECT * FROM innings"
 MATCH_RESULT_CONSISTENCY_SQL = (CLEAN_TABLES_SQL + scorecards.INNINGS_CTES
                                 + scorecards.RESULT_CONSISTENCY_SQL_TAIL)
 
-SEASON_POINTS_LEADERS_SQL = _FEATURE_SQL + """
-, t AS (
-  SELECT season, player_name, CAST(sum(fantasy_points) AS BIGINT) AS total_points,
-         CAST(count(DISTINCT match_id) AS BIGINT) AS matches
-  FROM features WHERE season IS NOT NULL AND player_name IS NOT NULL GROUP BY 1, 2
-), r AS (
-  SELECT *, CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS rank
-  FROM t
-)
-SELECT * FROM r WHERE rank <= 10
-"""
-
-FIELDING_LEADERS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + """
-, t AS (
-  SELECT season, player_name, CAST(coalesce(sum(catches_taken), 0) AS BIGINT) AS catches,
-         CAST(coalesce(sum(runouts), 0) AS BIGINT) AS runouts
-  FROM stats WHERE season IS NOT NULL AND player_name IS NOT NULL GROUP BY 1, 2
-), r AS (
-  SELECT *, catches + runouts AS dismissals,
-         CAST(rank() OVER (PARTITION BY season ORDER BY catches + runouts DESC) AS INTEGER) AS rank
-  FROM t WHERE catches + runouts > 0
-)
-SELECT season, player_name, catches, runouts, dismissals, rank FROM r WHERE rank <= 10
-"""
 
 BATTER_CAREER_SQL = CLEAN_TABLES_SQL + """
 , pm AS (
@@ -462,34 +431,9 @@ SELECT venue, season, CAST(count(*) AS BIGINT) AS matches, CAST(count_if(played)
 FROM pm GROUP BY 1, 2
 """
 
-POINTS_BY_PITCH_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + """
-SELECT pitch_nature, season, CAST(count(*) AS BIGINT) AS rows,
-       avg(CAST(fantasy_points AS DOUBLE)) AS mean_points,
-       CAST(count(DISTINCT player_name) AS BIGINT) AS players,
-       avg(CASE WHEN fantasy_points = 0 THEN 1.0 ELSE 0.0 END) AS share_zero
-FROM training GROUP BY 1, 2
-"""
-
-PLAYER_TEAM_SEASONS_SQL = CLEAN_TABLES_SQL + PLAYER_STATS_CTES + """
-, t AS (
-  SELECT player_name, season, player_team, CAST(count(DISTINCT match_id) AS BIGINT) AS matches
-  FROM stats WHERE player_name IS NOT NULL AND season IS NOT NULL AND player_team IS NOT NULL
-  GROUP BY 1, 2, 3
-)
-SELECT *, CAST(count(*) OVER (PARTITION BY player_name, season) AS BIGINT) AS teams_in_season FROM t
-"""
 
 DELIVERY_QUALITY_REPORT_SQL = CLEAN_TABLES_SQL + quality.DELIVERY_QUALITY_SQL_TAIL
 
-PROFILE_TRAINING_SET_SQL = _FEATURE_SQL + feature_ops.TRAINING_CTES + ", lf AS (" + " UNION ALL ".join(
-    f"SELECT '{c}' AS \"column\", '{t}' AS dtype, CAST({c} AS DOUBLE) AS value FROM training"
-    for c, t in TRAINING_NUMERIC) + """)
-SELECT "column", dtype, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean,
-       stddev_samp(value) AS std, min(value) AS min, quantile_cont(value, 0.25) AS q25,
-       quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75, max(value) AS max
-FROM lf GROUP BY 1, 2
-"""
-
 
 # ---------------------------------------------------------------- commentary
 def extract_commentary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs with the four numbers standardized over all rows."""
     rows = model_inputs(spark, data_dir)
-    return prep.standardize_numeric(rows, rows).select(*prep.CATEGORICAL, prep.LABEL, *prep.NUMERIC)
+    return prep.standardize_numeric(rows, rows).select(*prep.CATEGORICAL, *prep.NUMERIC, prep.LABEL)
 
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_points(spark: SparkSession, data_dir: str, model_name: str = training.FOREST) -> DataFrame:
     """Score every prediction request with a named model trained by ``compare_models``."""
     if model_name not in training.MODEL_NAMES:
-        raise ValueError(f"Model not found! Choose from: {', '.join(training.MODEL_NAMES)}")
+        raise ValueError(training.unknown_model(model_name))
     root = models_dir(spark, data_dir)
     try:
         model = training.load_model(spark, root, model_name)
@@ -93,29 +93,3 @@ def predict_points(spark: SparkSession, data_dir: str, model_name: str = trainin
         model = training.load_model(spark, root, model_name)
     return training.score_requests(model, inputs.requests(spark, data_dir))
 
-
-# ---------------------------------------------------------------- reference SQL
-def _training_sql():
-    from crease.plans.jobs import TRAINING_SET_SQL
-    return TRAINING_SET_SQL.replace("SELECT * FROM training ORDER BY match_id", "")
-
-
-_FILLED = ", ".join(
-    [f"coalesce(nullif({c}, ''), 'Unknown') AS {c}" for c in prep.CATEGORICAL]
-    + [f"coalesce({c}, 0.0) AS {c}" for c in prep.NUMERIC] + [prep.LABEL])
-MODEL_INPUTS_SQL = _training_sql() + f"SELECT {_FILLED} FROM training"
-
-STANDARDIZE_NUMERIC_SQL = _training_sql() + f", mi AS (SELECT {_FILLED} FROM training)" + """
-, st AS (SELECT """ + ", ".join(
-    f"avg({c}) AS m_{i}, stddev_pop({c}) AS s_{i}" for i, c in enumerate(prep.NUMERIC)) + """ FROM mi)
-SELECT """ + ", ".join(prep.CATEGORICAL) + f", {prep.LABEL}, " + ", ".join(
-    f"CASE WHEN s_{i} > 0 THEN ({c} - m_{i}) / s_{i} ELSE 0.0 END AS {c}"
-    for i, c in enumerate(prep.NUMERIC)) + " FROM mi, st"
-
-CATEGORY_DICTIONARY_SQL = _training_sql() + f", mi AS (SELECT {_FILLED} FROM training)" + """
-, cats AS (""" + " UNION ".join(
-    f"SELECT '{c}' AS feature, {c} AS category FROM mi" for c in prep.CATEGORICAL) + """)
-SELECT feature, category,
-       CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS INTEGER) AS position
-FROM cats
-"""
