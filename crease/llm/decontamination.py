@@ -108,12 +108,11 @@ class ItemIndex:
             first = band * self.band - int(self.length.max())
             low = max(0, first - self.band - self.budget[item])
             high = first + 2 * self.band + self.length[item] + self.budget[item]
-            region = text[low:high]
-            if len(region) < self.length[item]:  # the text ends within the item's last bytes
-                region = np.append(region, np.zeros(self.length[item] - len(region), np.uint8))
-            edits, end = banded_distance(self.items[item], region)
+            # Room on both sides, for items that the text's start or end cuts short.
+            room = int(self.budget[item]) + max(0, int(self.length[item]) - len(text[low:high]))
+            edits, end = banded_distance(self.items[item], np.pad(text[low:high], room))
             if edits <= self.budget[item]:
-                yield item, int(max(0, low + end - self.length[item])), edits
+                yield item, int(max(0, low + end - room - self.length[item])), edits
 
 
 def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, least_bytes: int = 24,

@@ -11,22 +11,27 @@ from crease.llm.common import settle
 def components(edges: DataFrame) -> DataFrame:
     """id and component (its smallest id) of every vertex of the edges (a, b).
 
-    In each round every vertex moves to the smallest id next to it and edges are
-    rewritten to the new places, so chains shrink to a fraction per round. All
-    tables stay in Spark; the driver only learns whether edges are left.
+    In each round every vertex moves to the first of its neighbours in a random order
+    and on to where that one went; edges are rewritten to the new places. About a third
+    of the places remain each time, also for long chains. All tables stay in Spark; the
+    driver only learns whether edges are left.
     """
     places = settle(edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-                    .withColumn("component", F.col("id")))
-    left = settle(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                  .distinct())
+                    .withColumn("place", F.col("id")))
+    left, turn = settle(edges.where("a <> b").select("a", "b").distinct()), 0
     while not left.isEmpty():
+        rank_a, rank_b = (F.struct(F.xxhash64(c, F.lit(turn)).alias("rank"), F.col(c).alias("id")) for c in "ab")
         both = left.unionAll(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moves = settle(both.groupBy("a").agg(F.min("b").alias("to")).where("to < a"))
-        places = settle(places.join(moves, places["component"] == moves["a"], "left")
-                        .select("id", F.coalesce("to", "component").alias("component")))
+        moves = (both.groupBy("a").agg(F.min(rank_b).alias("first")).where(F.col("first") < rank_a)
+                 .select("a", F.col("first.id").alias("to")))
+        onward = moves.select(F.col("a").alias("to"), F.col("to").alias("further"))
+        moves = settle(moves.join(onward, "to", "left").select("a", F.coalesce("further", "to").alias("to")))
+        places = settle(places.join(moves, places["place"] == moves["a"], "left")
+                        .select("id", F.coalesce("to", "place").alias("place")))
         other = moves.select(F.col("a").alias("b"), F.col("to").alias("b_to"))
         left = settle(left.join(moves, "a", "left").join(other, "b", "left")
                       .select(F.coalesce("to", "a").alias("a"), F.coalesce("b_to", "b").alias("b"))
-                      .where("a <> b")
-                      .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return places
+                      .where("a <> b").distinct())
+        turn += 1
+    smallest = places.groupBy("place").agg(F.min("id").alias("component"))
+    return places.join(smallest, "place").select("id", "component")

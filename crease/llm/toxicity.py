@@ -151,6 +151,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
+    docs = docs.select("doc_id", "text")
     examples = docs.join(F.broadcast(chosen), "doc_id").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
     words = telling_words(examples, most_words)

@@ -96,6 +96,8 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     stop = data.find(b"\r\n\r\n", at)
     if stop < 0:
         raise ValueError("header without end")
+    if b"\0" in data[at:stop]:
+        raise ValueError("header damaged")
     lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not head.get("content-length", "").isdigit():
