@@ -171,25 +171,32 @@ def _shared_enough(percent: int) -> Column:
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, levels, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
-                ordered(s, levels.value).tobytes() for s in shingle_sets(batch["text"], size)]})
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Each b is read where its text lies and sent to a, so its set is shuffled once a pair.
+    """
+    def sets(side: str):
+        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                text, texts = pd.factorize(batch["text"].fillna(""))
+                found = pd.Series([ordered(s, levels.value).tobytes() for s in shingle_sets(texts, size)], dtype=object)
+                yield batch.drop(columns="text").assign(**{f"{side}_set": found.reindex(text).to_numpy()})
+        return read
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, group in batch.groupby("a"):
-                probe = np.frombuffer(group["a_set"].iloc[0], np.uint64)
-                good = similar_sets(probe, [np.frombuffer(s, np.uint64) for s in group["b_set"]], percent)
+            for (_, probe), group in batch.groupby(["a", "a_set"]):
+                good = similar_sets(np.frombuffer(probe, np.uint64),
+                                    [np.frombuffer(s, np.uint64) for s in group["b_set"]], percent)
                 yield group.loc[good, ["a", "b"]]
 
-    pairs = settle(pairs.select("a", "b"))
-    ids = small_or_shuffled(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = settle(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                  .mapInPandas(read, "doc_id long, tokens binary"))
-    a, b = (sets.select(F.col("doc_id").alias(c), F.col("tokens").alias(f"{c}_set")) for c in "ab")
-    return settle(pairs.join(b, "b").join(a, "a").mapInPandas(verify, "a long, b long"))
+    pairs = small_or_shuffled(pairs.select("a", "b"))
+    firsts = small_or_shuffled(pairs.select("a").distinct())
+    a = (docs.join(firsts, F.col("doc_id") == F.col("a")).select("a", "text")
+         .mapInPandas(sets("a"), "a long, a_set binary").where("length(a_set) > 0"))
+    b = (docs.join(pairs, F.col("doc_id") == F.col("b")).select("a", "b", "text")
+         .mapInPandas(sets("b"), "a long, b long, b_set binary").where("length(b_set) > 0"))
+    return settle(b.join(a, "a").mapInPandas(verify, "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -204,8 +211,8 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     Equal sets are merged first. Similar sets share one of their rarest shingles, so
     only documents that meet in such a shingle, and share as many as similar sets must,
     are compared. To spare dense groups all their pairs, each document is first compared
-    with one leader, the same for most of its group; then what still meets across groups
-    is compared in full.
+    with one leader, the text that most of its group was copied from; then what still
+    meets across groups is compared in full.
     """
     levels = docs.sparkSession.sparkContext.broadcast(rarity_levels(docs, size))
 
@@ -229,7 +236,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     meets = firsts.select(F.col("first").alias("doc_id"), F.col("set.n_shingles").alias("n"),
                           F.explode("set.rare").alias("token"))
     by_token = Window.partitionBy("token")
-    meets = settle(meets.withColumn("others", F.count("*").over(by_token)).where("others > 1").drop("others"))
+    meets = settle(meets.withColumn("others", F.count("*").over(by_token)).where("others > 1"))
 
     verify = partial(_verify, docs=docs, levels=levels, size=size, percent=percent)
     links = verify(_leader_pairs(meets, percent))
@@ -246,12 +253,20 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
 
 def _leader_pairs(meets: DataFrame, percent: int) -> DataFrame:
-    """For each document one that it meets: the first in an arbitrary order of all."""
-    rank = F.struct(F.xxhash64("doc_id").alias("rank"), F.col("doc_id").alias("id"))
-    first = meets.groupBy("token").agg(F.min(rank).alias("leader"))
-    chosen = (meets.join(first, "token").where(F.col("leader.id") != F.col("doc_id"))
-              .groupBy("doc_id").agg(F.min("leader").alias("leader"))
-              .select(F.col("leader.id").alias("a"), F.col("doc_id").alias("b")))
+    """For each document the one that leads most of the shingles in which it meets others.
+
+    A shingle is led by the document whose rare shingles are the most common ones. Edits
+    make shingles of their own, so in a group of edited copies that is the original, or the
+    copy nearest to it. Copies may be too far from each other but still near that one.
+    """
+    common = small_or_shuffled(meets.groupBy("doc_id").agg(
+        (F.sum(F.log("others")) / F.first("n")).alias("common")))
+    rank = F.struct(-F.col("common"), F.xxhash64("doc_id"), F.col("doc_id").alias("id"))
+    first = meets.join(common, "doc_id").groupBy("token").agg(F.min(rank)["id"].alias("leader"))
+    chosen = (meets.join(first, "token").where(F.col("leader") != F.col("doc_id"))
+              .groupBy("doc_id", "leader").agg(F.count("*").alias("led"))
+              .groupBy("doc_id").agg(F.max(F.struct("led", "leader"))["leader"].alias("a"))
+              .select("a", F.col("doc_id").alias("b")))
     a, b = (meets.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), "token") for c in "ab")
     return (chosen.join(b, "b").join(a, ["a", "token"]).groupBy("a", "b", "a_n", "b_n")
             .agg(F.count("*").alias("shared")).where(_shared_enough(percent)))
