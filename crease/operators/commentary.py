@@ -40,9 +40,8 @@ def extract_commentary(pages: DataFrame, id_prefix: str = BLOCK_ID_PREFIX,
     candidates = pages.where(F.col("html").contains(id_prefix)).select("page_id", "html")
     # Parsing is the costly step: a table stored as a few large files would
     # otherwise be parsed by as few Python workers, so spread it over the cores.
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if not candidates.isStreaming and candidates.rdd.getNumPartitions() < parallelism:
-        candidates = candidates.repartition(parallelism)
+    if not candidates.isStreaming:
+        candidates = candidates.repartition("page_id")
     return candidates.mapInPandas(parse, COMMENTARY_SCHEMA)
 
 
@@ -64,8 +63,13 @@ def commentary_ball_link(commentary: DataFrame, pages: DataFrame, deliveries: Da
     balls = deliveries.select(F.col("match_id").alias("_m"), F.col("inning").alias("_i"),
                               F.col("over_no").alias("_o"), F.col("ball").alias("_b"),
                               "batter", "bowler", "total_runs")
-    cond = ((lines["match_id"] == balls["_m"]) & (lines["inning"] == balls["_i"])
-            & (lines["over_no"] == balls["_o"]) & (lines["ball"] == balls["_b"]))
+    # An outer join can't send its left side to all tasks, so it would shuffle every ball.
+    # Keep the balls that some line names first: there the few lines can be sent.
+    named = lines.select(F.col("match_id").alias("_m"), F.col("inning").alias("_i"),
+                         F.col("over_no").alias("_o"), F.col("ball").alias("_b")).distinct()
+    balls = balls.join(named, ["_m", "_i", "_o", "_b"])
+    cond = ((F.col("match_id") == F.col("_m")) & (F.col("inning") == F.col("_i"))
+            & (F.col("over_no") == F.col("_o")) & (F.col("ball") == F.col("_b")))
     return lines.join(balls, cond, "left").select(
         "page_id", "block_no", "match_id", "inning", "over_no", "ball", "commentary",
         "batter", "bowler", "total_runs")

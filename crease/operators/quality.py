@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.sources.clean import invalid_reason
-from crease.sources.schemas import BALL_KEY, DELIVERY_COLUMNS
+from crease.sources.schemas import BALL_KEY
 
 
 def delivery_quality_report(deliveries: DataFrame, matches: DataFrame,
@@ -20,10 +20,13 @@ def delivery_quality_report(deliveries: DataFrame, matches: DataFrame,
     ``has_match`` whether the match is in the match table. By construction
     ``raw_rows = repeat_rows + superseded_rows + balls``.
 
-    The feed is collapsed to distinct rows with their multiplicity first (a
-    partially aggregated shuffle), then to balls, then to matches.
+    The feed is collapsed to versions of balls with their multiplicity first (a
+    partially aggregated shuffle), then to balls, then to matches. Rows of one ball
+    with the same ingestion time are copies of one version.
     """
-    rows = deliveries.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = (deliveries.withColumn("_invalid", invalid_reason().isNotNull())
+            .groupBy(*BALL_KEY, "ingested_at")
+            .agg(F.count(F.lit(1)).alias("copies"), F.max("_invalid").alias("_invalid")))
     dates = matches.select(F.col("id").alias("_id"), F.col("date").alias("_date"))
     dated = rows.join(dates, rows["match_id"] == dates["_id"], "left")
     # Midnight UTC of the cut-off day, independent of the session time zone.
@@ -31,8 +34,7 @@ def delivery_quality_report(deliveries: DataFrame, matches: DataFrame,
         (F.unix_date(F.col("_date")) + F.lit(late_after_days)).cast("bigint") * F.lit(86400))
     late = F.when(F.col("_id").isNotNull(),
                   F.when(F.col("ingested_at") >= cutoff, F.col("copies")).otherwise(F.lit(0)))
-    per_ball = (dated.withColumn("_invalid", invalid_reason().isNotNull())
-                .groupBy(*BALL_KEY)
+    per_ball = (dated.groupBy(*BALL_KEY)
                 .agg(F.sum("copies").alias("raw"),
                      F.count(F.lit(1)).alias("distinct_rows"),
                      F.sum(late).alias("late"),

@@ -58,7 +58,10 @@ def player_match_figures(balls: DataFrame) -> DataFrame:
     appearances, ``bat_teams``/``bowl_teams`` the teams batted/bowled for.
     A NULL name gets NULL figures, as an equality join on the name would.
     """
-    e = player_entries(balls)
+    # Sums alone can be hashed in flat memory; the sets are built from their few rows.
+    sums = ["runs", "credited", "anyw", "catch", "runout"]
+    e = player_entries(balls).groupBy(*FIGURE_KEY, "team", "opp", "role").agg(
+        *[F.sum(c).alias(c) for c in sums])
     bat, bowl = F.col("role") == "bat", F.col("role") == "bowl"
     side = F.struct(F.col("team").alias("team"), F.col("opp").alias("opp"))
     agg = e.groupBy(*FIGURE_KEY).agg(
