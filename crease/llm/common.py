@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.session import storage_root
+from crease.session import scratch_path
 
 # A word is a run of anything but ASCII white space; Java and Python regex syntax.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,12 +18,14 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying by it maps codes o
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+    """Write ``df`` once as Parquet in the shared storage folder and continue from there.
 
-    The files outlive a lost executor, unlike cached blocks.
+    The files outlive a lost executor, unlike cached blocks. Unlike a checkpoint, a write
+    runs the last stage once and leaves the size of the result for planning.
     """
-    storage_root(df.sparkSession)
-    return df.checkpoint()
+    path = scratch_path(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def unit_random(*cols: Column | str, seed: int) -> Column:

@@ -240,14 +240,16 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
 
     verify = partial(_verify, docs=docs, levels=levels, size=size, percent=percent)
     links = verify(_leader_pairs(meets, percent))
-    rest = verify(_pairs_across(meets, components(links), percent))
+    groups = settle(components(links))
+    rest = verify(_pairs_across(meets, groups, percent))
     # Read again without the shingles: they take more room than a second reading takes time.
     read_docs = settle(read_docs.drop("rare"))
     usable = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = usable.groupBy("same").agg(F.min("doc_id").alias("first"))
     copies = (usable.join(firsts, "same")
               .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
-    whole = components(links.unionAll(rest).unionAll(copies))
+    grouped = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
+    whole = components(grouped.unionAll(rest).unionAll(copies))
     return (read_docs.join(whole.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
