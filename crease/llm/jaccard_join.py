@@ -159,15 +159,24 @@ def similar_sets(probe: np.ndarray, sets: list[np.ndarray], percent: int) -> np.
     return similar
 
 
-def _shared_enough(percent: int) -> Column:
-    """Whether the documents a and b (sizes a_n and b_n) share enough rare shingles.
+def _could_begin(place: str, n: str, other_n: str, percent: int) -> Column:
+    """Whether the rarest shingle shared with a similar set of size ``other_n`` can stand
+    at ``place``: all others that they must share come after it."""
+    return F.expr(f"{place} <= {n} - ({percent} * ({n} + {other_n}) + {99 + percent}) DIV {100 + percent}")
+
+
+def _sharing_enough(pairs: DataFrame, meets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share as many rare shingles as similar sets must.
 
     With an overlap of k, at most a_n - k shingles of a are missing in b. So of the
     a_n - percent * a_n + 1 rarest ones of whichever document ends its list first, at
     least k - percent * a_n + 1 are on both lists.
     """
-    return F.expr(f"shared >= ({percent} * (a_n + b_n) + {99 + percent}) DIV {100 + percent}"
-                  f" - ({percent} * greatest(a_n, b_n) + 99) DIV 100 + 1")
+    a, b = (meets.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), "token") for c in "ab")
+    return (pairs.join(b, "b").join(a, ["a", "token"]).groupBy("a", "b", "a_n", "b_n")
+            .agg(F.count("*").alias("shared"))
+            .where(f"shared >= ({percent} * (a_n + b_n) + {99 + percent}) DIV {100 + percent}"
+                   f" - ({percent} * greatest(a_n, b_n) + 99) DIV 100 + 1"))
 
 
 def _verify(pairs: DataFrame, docs: DataFrame, levels, size: int, percent: int) -> DataFrame:
@@ -234,7 +243,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     firsts = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by(
         F.struct("n_shingles", "rare"), "doc_id").alias("set"))
     meets = firsts.select(F.col("first").alias("doc_id"), F.col("set.n_shingles").alias("n"),
-                          F.explode("set.rare").alias("token"))
+                          F.posexplode("set.rare").alias("place", "token"))
     by_token = Window.partitionBy("token")
     meets = settle(meets.withColumn("others", F.count("*").over(by_token)).where("others > 1"))
 
@@ -269,25 +278,26 @@ def _leader_pairs(meets: DataFrame, percent: int) -> DataFrame:
               .groupBy("doc_id", "leader").agg(F.count("*").alias("led"))
               .groupBy("doc_id").agg(F.max(F.struct("led", "leader"))["leader"].alias("a"))
               .select("a", F.col("doc_id").alias("b")))
-    a, b = (meets.select(F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"), "token") for c in "ab")
-    return (chosen.join(b, "b").join(a, ["a", "token"]).groupBy("a", "b", "a_n", "b_n")
-            .agg(F.count("*").alias("shared")).where(_shared_enough(percent)))
+    return _sharing_enough(chosen, meets, percent)
 
 
 def _pairs_across(meets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that meet, fit in size and aren't in one group yet.
 
-    Shingles whose documents are all in one group drop out before any pair is made.
+    Documents are paired only by a shingle that can be the rarest one they share. One that
+    comes too late in a document's list for every partner drops out, and so do shingles
+    whose remaining documents are all in one group, before any pair is made.
     """
-    placed = (meets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
     by_token = Window.partitionBy("token")
+    placed = (meets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id"))
+              .withColumn("least_n", F.min("n").over(by_token))
+              .where(_could_begin("place", "n", "least_n", percent)))
     open_ones = settle(placed.withColumn("low", F.min("component").over(by_token))
                        .withColumn("high", F.max("component").over(by_token)).where("low < high")
-                       .drop("low", "high"))
+                       .select("token", "doc_id", "n", "place", "component"))
     a, b = (open_ones.select("token", F.col("doc_id").alias(c), F.col("n").alias(f"{c}_n"),
-                             F.col("component").alias(f"{c}_in")) for c in "ab")
-    fits = ((F.col("a_n") * 100 >= F.col("b_n") * percent)
-            & (F.struct("a_n", "a") < F.struct("b_n", "b")) & (F.col("a_in") != F.col("b_in")))
-    return (a.join(b, "token").where(fits).groupBy("a", "b", "a_n", "b_n")
-            .agg(F.count("*").alias("shared")).where(_shared_enough(percent)))
+                             F.col("place").alias(f"{c}_place"), F.col("component").alias(f"{c}_in")) for c in "ab")
+    fits = ((F.struct("a_n", "a") < F.struct("b_n", "b")) & (F.col("a_in") != F.col("b_in"))
+            & _could_begin("a_place", "a_n", "b_n", percent) & _could_begin("b_place", "b_n", "a_n", percent))
+    return _sharing_enough(a.join(b, "token").where(fits).select("a", "b").distinct(), meets, percent)
