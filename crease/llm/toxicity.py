@@ -157,8 +157,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
     words = telling_words(examples, most_words)
     counted = settle(count_words(docs, words))
     n, present = len(words), np.zeros(len(words))
-    for row in counted.select(F.explode("words").alias("word")).groupBy("word").count().collect():
-        present[row["word"]] = row["count"]
+
+    def occur(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = np.zeros(n, np.int64)
+        for batch in batches:
+            for found in batch["words"]:
+                texts[found] += 1
+        yield pd.DataFrame({"word": np.arange(n), "texts": texts})
+
+    for row in (counted.select("words").mapInPandas(occur, "word int, texts long")
+                .groupBy("word").agg(F.sum("texts").alias("texts")).collect()):
+        present[row["word"]] = row["texts"]
     idf = np.log((1 + counted.count()) / (1 + present))
     sample = counted.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(most_examples).toPandas()
     if not len(sample):
