@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import HashArray, pieces
+from crease.llm.common import HashArray, pieces, settle
 
 ORDER = 4  # characters in the longest n-gram; each takes 16 bits of its code
+LOT = 1 << 18  # characters handled at once; longer texts are cut here, alike in learning and scoring
 UNKNOWN = "und"
 
 
@@ -42,105 +43,109 @@ def ngrams(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """lang, gram and n: how often each n-gram occurs in each language, over all rows."""
+    """lang, gram and n: how often each n-gram occurs in each language, over all rows.
+    Rows without a lang count as a language of their own, null."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                for _, parts in pieces(texts, 1 << 20):
+            for lang, texts in batch.groupby("lang", dropna=False)["text"]:
+                for _, parts in pieces(texts, LOT):
                     grams, n = np.unique(ngrams(parts)[0], return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
+                    yield pd.DataFrame({"lang": lang if isinstance(lang, str) else None,
+                                        "gram": grams.view(np.int64), "n": n})
 
     return (docs.select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-class KneserNey:
-    """Interpolated Kneser-Ney probabilities of one language's n-grams.
+def _each(languages: list[str], value: Callable[[int], Column]) -> Column:
+    return F.array(*map(value, range(len(languages))))
+
+
+def log_probabilities(counts: DataFrame, languages: list[str]) -> DataFrame:
+    """gram, n and logs: for every n-gram of ``counts`` how often each language has it, and
+    its interpolated Kneser-Ney log-probability in each language.
 
     The longest n-grams count by occurrence, shorter ones by how many different
     characters precede them; a discount taken from every count goes to the next
-    shorter n-gram.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.levels = []
-        for size in range(ORDER, 0, -1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            contexts, where, kinds = np.unique(grams >> np.uint64(16), return_inverse=True, return_counts=True)
-            total = np.bincount(where, counts, len(contexts))
-            self.levels.append((HashArray(grams, (counts - discount) / total[where]),
-                                HashArray(contexts, discount * kinds / total)))
-            if size > 1:
-                grams, counts = np.unique(grams & np.uint64((1 << 16 * (size - 1)) - 1), return_counts=True)
-        self.floor = 1 / (len(grams) + 1)
-
-    def probability(self, grams: np.ndarray, level: int = 0) -> np.ndarray:
-        if level == ORDER:
-            return np.full(len(grams), self.floor)
-        seen, passed_on = self.levels[level]
-        at, there = seen.find(grams)
-        own = np.where(there, seen.values[0][at], 0.0)
-        at, there = passed_on.find(grams >> np.uint64(16))
-        rest = np.where(there, passed_on.values[0][at], 1.0)
-        return own + rest * self.probability(
-            grams & np.uint64((1 << 16 * max(0, ORDER - level - 1)) - 1), level + 1)
-
-
-class LanguageModels:
-    """All languages' models, with the log-probabilities of every known n-gram side by side."""
-
-    def __init__(self, counts: pd.DataFrame):
-        grams = counts["gram"].to_numpy(np.int64).view(np.uint64)
-        times = counts["n"].to_numpy(np.float64)
-        self.languages = sorted(counts["lang"].unique())
-        rows = {lang: (counts["lang"] == lang).to_numpy() for lang in self.languages}
-        self.models = [KneserNey(grams[rows[lang]], times[rows[lang]]) for lang in self.languages]
-        known = np.unique(grams)
-        table = self._log(known)
-        self.known = HashArray(known, table.astype(np.float32))
-        # What a text of each language costs per character: mean and deviation over the counts.
-        self.usual = []
-        for i, lang in enumerate(self.languages):
-            cost = -table[np.searchsorted(known, grams[rows[lang]]), i]
-            mean = np.average(cost, weights=times[rows[lang]])
-            self.usual.append((mean, np.average((cost - mean) ** 2, weights=times[rows[lang]]) ** 0.5))
-
-    def _log(self, grams: np.ndarray) -> np.ndarray:
-        return np.log(np.stack([m.probability(grams) for m in self.models], axis=1))
-
-    def cross_entropy(self, texts: Iterable[str | None], n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and language the mean negative log-probability of a character, and
-        the number of characters that count; 0 for texts without a letter."""
-        cost, size, letters = np.zeros((n, len(self.languages))), np.zeros(n), np.zeros(n)
-        for rows, parts in pieces(texts, 1 << 18):
-            grams, part, letter = ngrams(parts)
-            at, there = self.known.find(grams)
-            logs = self.known.values[0][at]
-            logs[~there] = self._log(grams[~there])
-            rows = np.asarray(rows)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            if len(starts):
-                np.subtract.at(cost, rows[part[starts]], np.add.reduceat(logs, starts, axis=0, dtype=np.float64))
-            np.add.at(size, rows, np.bincount(part, minlength=len(parts)))
-            np.add.at(letters, rows, np.bincount(part, letter, minlength=len(parts)))
-        return cost / np.maximum(size, 1)[:, None], np.where(letters > 0, size, 0)
-
-
-def fit_languages(docs: DataFrame, least_share: float = 1e-6) -> LanguageModels | None:
-    """Models from the text and lang of all given rows; rows without either don't count.
-
-    N-grams below ``least_share`` of their language's total are left out, so a
-    language has at most 1 / ``least_share`` of them, however many rows there are.
+    shorter n-gram. N-grams that no language has are there with counts of 0, so all
+    their contexts and endings are found, too.
     """
-    counts = count_ngrams(docs.where("lang IS NOT NULL AND text IS NOT NULL"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(totals, "lang").where(F.col("n") >= F.col("total") * least_share)
-    found = kept.select("lang", "gram", "n").toPandas()
-    return LanguageModels(found) if len(found) else None
-
-
-def identify_language(docs: DataFrame, learn_from: Column) -> DataFrame:
+    def ending(size: int) -> Column:
+        return F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
+
+    levels = [settle(counts.groupBy("gram").agg(_each(languages, lambda i: F.coalesce(
+        F.sum(F.when(F.col("lang") == languages[i], F.col("n"))), F.lit(0))).alias("n")))]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(settle(levels[-1].groupBy(ending(size).alias("gram")).agg(
+            _each(languages, lambda i: F.count_if(F.col("n")[i] > 0)).alias("n"))))
+
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        once, twice, kinds = level.agg(*(_each(languages, lambda i: F.count_if(test(F.col("n")[i]))) for test in (
+            lambda n: n == 1, lambda n: n == 2, lambda n: n > 0))).first()
+        discount = [a / (a + 2 * b) if a and b else 0.5 for a, b in zip(once, twice)]
+        if lower is None:
+            floor = F.array(*(F.lit(1 / (n + 1)) for n in kinds))
+            rows = level.withColumn("lower", floor)
+        else:
+            rows = level.withColumn("ending", ending(size - 1)).join(
+                lower.select(F.col("gram").alias("ending"), F.col("p").alias("lower")), "ending")
+        context = F.shiftrightunsigned("gram", 16).alias("context")
+        contexts = level.groupBy(context).agg(
+            _each(languages, lambda i: F.sum(F.col("n")[i])).alias("total"),
+            _each(languages, lambda i: F.count_if(F.col("n")[i] > 0)).alias("kinds"))
+
+        def probability(i: int) -> Column:
+            n, total, less = F.col("n")[i], F.col("total")[i], F.lit(discount[i])
+            passed_on = less * F.col("kinds")[i] * F.col("lower")[i]
+            return F.when(total > 0, (F.when(n > 0, n - less).otherwise(0.0) + passed_on) / total
+                          ).otherwise(F.col("lower")[i])
+
+        lower = rows.select("*", context).join(contexts, "context").select(
+            "gram", "n", _each(languages, probability).alias("p"))
+    return settle(lower.select("gram", "n", F.transform("p", lambda p: F.log(p)).alias("logs")))
+
+
+def usual_costs(table: DataFrame, languages: list[str]) -> np.ndarray:
+    """What a text of each language costs per character: mean and deviation over the counts."""
+    def moment(power: int) -> Column:
+        return _each(languages, lambda i: F.sum(F.col("n")[i] * F.pow(-F.col("logs")[i], F.lit(power))))
+
+    total, first, second = map(np.array, table.agg(*map(moment, range(3))).first())
+    mean = first / total
+    return np.stack([mean, np.sqrt(np.maximum(second / total - mean ** 2, 0))], axis=1)
+
+
+def add_costs(texts: DataFrame, block: DataFrame, n_languages: int) -> DataFrame:
+    """Per text and language the negative log-probability of the n-grams in ``block``, how
+    many of the text's n-grams are there, and how many of these end in a letter."""
+    found = block.select("gram", F.col("logs").cast("array<float>").alias("logs")).toArrow()
+    logs = found["logs"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
+    shared = texts.sparkSession.sparkContext.broadcast(HashArray(found["gram"].to_numpy().view(np.uint64), logs))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = shared.value
+        for batch in batches:
+            cost = np.zeros((len(batch), n_languages))
+            size, letters = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            for rows, parts in pieces(batch["text"], LOT):
+                grams, part, letter = ngrams(parts)
+                at, there = known.find(grams)
+                at, part, letter = at[there], part[there], letter[there]
+                rows = np.asarray(rows)
+                starts = np.flatnonzero(np.diff(part, prepend=-1))
+                if len(starts):
+                    np.subtract.at(cost, rows[part[starts]],
+                                   np.add.reduceat(known.values[0][at], starts, axis=0, dtype=np.float64))
+                np.add.at(size, rows, np.bincount(part, minlength=len(parts)))
+                np.add.at(letters, rows, np.bincount(part[letter], minlength=len(parts)))
+            yield batch[["row", "doc_id"]].assign(cost=list(cost), size=size, letters=letters)
+
+    return texts.mapInPandas(add, f"row long, doc_id {id_type}, cost array<double>, size long, letters long")
+
+
+def identify_language(docs: DataFrame, learn_from: Column, most_values: int = 1 << 24) -> DataFrame:
     """The language of every text, by models learned from the rows where ``learn_from`` holds.
 
     The language with the lowest cross-entropy per character wins. Returns doc_id,
@@ -149,29 +154,47 @@ def identify_language(docs: DataFrame, learn_from: Column) -> DataFrame:
     evidence from at most 100 characters), cross_entropy and reliable: false when a
     text costs far more than the language's own texts do, as junk and unknown
     languages do; such texts get half the score.
+
+    The models keep every n-gram. A task holds at most about ``most_values``
+    log-probabilities; larger models are split into blocks by a hash of the n-gram,
+    each block scores all texts, and the blocks' costs are added up per text.
     """
-    models = fit_languages(docs.where(learn_from))
-    if models is None:
+    counts = settle(count_ngrams(docs.select("text", F.when(learn_from, F.col("lang")).alias("lang"))))
+    languages = sorted(row["lang"] for row in counts.where("lang IS NOT NULL").select("lang").distinct().collect())
+    if not languages:
         return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(None).cast("double").alias("cross_entropy"), F.lit(False).alias("reliable"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    table = log_probabilities(counts, languages)
+    usual = usual_costs(table, languages)
+    blocks = -(-table.count() * len(languages) // most_values)
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if blocks > 1:
+        texts = settle(texts)  # every block must see the same row numbers
+    costs = reduce(DataFrame.unionAll, (
+        add_costs(texts, table.where(F.pmod(F.xxhash64("gram"), F.lit(blocks)) == block), len(languages))
+        for block in range(blocks)))
+    if blocks > 1:
+        costs = costs.groupBy("row").agg(
+            F.first("doc_id").alias("doc_id"), _each(languages, lambda i: F.sum(F.col("cost")[i])).alias("cost"),
+            F.sum("size").alias("size"), F.sum("letters").alias("letters"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        models = shared.value
-        names, usual = np.array([*models.languages, UNKNOWN], object), np.array(models.usual)
+        names = np.array([*languages, UNKNOWN], object)
         for batch in batches:
-            cost, size = models.cross_entropy(batch["text"], len(batch))
+            if not len(batch):
+                continue
+            size, known = batch["size"].to_numpy(), batch["letters"].to_numpy() > 0
+            cost = np.stack(batch["cost"]) / np.maximum(size, 1)[:, None]
             best = cost.argmin(axis=1)
             lowest = cost[np.arange(len(cost)), best]
             odds = np.exp((lowest[:, None] - cost) * np.minimum(size, 100)[:, None])
             mean, deviation = usual[best].T
             reliable = lowest <= mean + deviation * (0.5 + 4 / np.sqrt(np.maximum(size, 1)))
-            known = size > 0
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "lang_pred": names[np.where(known, best, len(names) - 1)],
                 "score": np.where(known, np.where(reliable, 1, 0.5) / odds.sum(axis=1), 0.0),
                 "cross_entropy": np.where(known, lowest, np.nan), "reliable": reliable & known})
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return costs.select("doc_id", "cost", "size", "letters").mapInPandas(
         identify, f"doc_id {id_type}, lang_pred string, score double, cross_entropy double, reliable boolean")

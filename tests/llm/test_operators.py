@@ -166,6 +166,17 @@ def test_toxicity_and_language_on_held_out_rows(spark):
     assert language_id.identify_language(nothing, nothing["doc_id"] > 0).count() == 0
 
 
+def test_language_models_keep_rare_ngrams(spark):
+    common = "the river and the hill " * 60_000  # made up, like the rare words
+    rows = [(0, common, "aa"), (1, common + "ŵŷẁỳ", "bb"), (2, "ŵŷẁỳ", None), (None, "ŵŷẁỳ the", None), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole = language_id.identify_language(docs, docs["lang"].isNotNull()).collect()
+    assert [r.lang_pred for r in whole if r.doc_id == 2] == ["bb"]
+    blocks = language_id.identify_language(docs, docs["lang"].isNotNull(), most_values=40).collect()
+    in_order = [sorted(((str(r.doc_id), r.lang_pred, r.reliable, round(r.score, 6)) for r in got)) for got in (whole, blocks)]
+    assert in_order[0] == in_order[1] and len(whole) == len(rows)
+
+
 def test_archives(spark, tmp_path):
     big = "<p>" + "é" * 900
     pages = [(1, "http://a", big), (2, None, big), (3, "http://c d", "small"), (4, "http://d", "small"), (5, "", None)]
