@@ -91,13 +91,19 @@ def _anchor_frame(lot: list[tuple]) -> pd.DataFrame:
 def repeated_anchors(found: DataFrame) -> DataFrame:
     """doc_id, start, covers, inside and whole, for anchors whose gram occurs more than once.
 
-    ``whole`` marks those whose covered bytes all occurred earlier. Of the others,
+    ``whole`` marks those whose covered bytes all occurred earlier, at a smaller
+    (doc_id, start). Of the others,
     those whose gram has company are candidates for shorter repeats.
     """
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = (None, None)
+        last = (None,) * 4
         for batch in batches:
-            gram, content = batch["gram"].to_numpy(), batch["content"].to_numpy()
+            keys = batch[["gram", "content", "doc_id", "start"]].to_numpy()
+            if not len(keys):
+                continue
+            # A repeated row brings the same anchors again; they did not occur earlier.
+            new = np.append(tuple(keys[0]) != last, (keys[1:] != keys[:-1]).any(axis=1))
+            batch, (gram, content) = batch[new], keys[new, :2].T
             if not len(gram):
                 continue
             same_gram = np.append(gram[0] == last[0], gram[1:] == gram[:-1])
@@ -106,7 +112,7 @@ def repeated_anchors(found: DataFrame) -> DataFrame:
             lengths = np.diff(np.append(runs, len(gram)))
             mixed = np.minimum.reduceat(content, runs) != np.maximum.reduceat(content, runs)
             mixed[[0, -1]] = True  # these may go on in the next batch or come from the last one
-            last = gram[-1], content[-1]
+            last = tuple(keys[-1])
             yield batch.loc[whole | np.repeat(mixed, lengths), ["doc_id", "start", "covers", "inside"]].assign(
                 whole=whole[whole | np.repeat(mixed, lengths)])
 

@@ -101,6 +101,9 @@ def test_remove_repeats(docs, rows, none):
         want[i] = len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()
     got = by_id(suffix_dedup.remove_repeats(docs))
     assert {i: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for i, r in got.items()} == want
+    twice = suffix_dedup.remove_repeats(docs.unionAll(docs)).collect()
+    assert len(twice) == 2 * len(rows)
+    assert all((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == want[r.doc_id] for r in twice)
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
