@@ -42,7 +42,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
         F.when(F.col("newest") != F.col("page_id"), F.col("newest")).alias("refers_to"))
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """One WARC record. A revisit has no block but carries its payload's digest and length."""
     block = b"" if refers_to is not None else payload
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
@@ -72,11 +72,15 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000, date: s
             for page_id, url, payload, refers in batch.itertuples(index=False):
                 squeeze = zlib.compressobj(1, zlib.DEFLATED, 31)
                 member = squeeze.compress(record(
-                    page_id, url, payload, None if pd.isna(refers) else int(refers), date)) + squeeze.flush()
+                    page_id, url, payload, None if pd.isna(refers) else refers, date)) + squeeze.flush()
                 out.append(member.removesuffix(b"\0"))
             yield pd.DataFrame({"member": out})
 
-    (mark_revisits(pages, least_bytes).mapInPandas(members, "member binary")
+    # As text, since pandas turns a batch's integers into floats if one of them is null.
+    marked = mark_revisits(pages, least_bytes).select(
+        F.coalesce(F.col("page_id").cast("string"), F.lit("none")).alias("page_id"), "url", "payload",
+        F.col("refers_to").cast("string").alias("refers_to"))
+    (marked.mapInPandas(members, "member binary")
      .select(F.col("member").cast("string").alias("value"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path))
 
@@ -194,5 +198,5 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     names = [column.split()[0] for column in ROWS.split(", ")]
-    out = pd.DataFrame(rows, columns=names)
+    out = pd.DataFrame(rows, columns=names, dtype=object)  # floats would round large ids
     return out.astype({name: "Int64" for name in ("page_id", "refers_to", "payload_bytes")})

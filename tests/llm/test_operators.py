@@ -193,6 +193,15 @@ def test_archives(spark, tmp_path):
     assert {i: got[i].refers_to for i in got if got[i].record_type == "revisit"} == {1: 2}
 
 
+def test_archives_with_null_and_large_ids(spark, tmp_path):
+    big, large = "<p>" + "é" * 900, 2 ** 60 + 1
+    pages = [(None, "http://n", "no id"), (12, "http://a", "small"), (large - 2, "http://b", big), (large, "http://c", big)]
+    path = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    got = {r.url: (r.page_id, r.refers_to) for r in warc.read_archives(spark, path).collect()}
+    assert got == {"http://n": (None, None), "http://a": (12, None), "http://b": (large - 2, large), "http://c": (large, None)}
+
+
 def test_salvage_of_damaged_archives():
     """Bytes overwritten on purpose: the records around them come back, the rest is a gap."""
     import gzip
