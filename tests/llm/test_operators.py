@@ -138,6 +138,41 @@ def test_licenses(spark):
     assert got[2].n_words == 0 and got[2].first_word is None
 
 
+@pytest.mark.parametrize("label, line", [
+    ("mit", "// SPDX-License-Identifier: MIT"), ("isc", "# SPDX-License-Identifier: ISC"),
+    ("gpl", "This program is licensed under the GPL."), ("gpl", "SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("cc-by", "This work is licensed under Creative Commons Attribution 4.0 International"),
+    ("cc-by-nc-sa", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("0bsd", "SPDX-License-Identifier: 0BSD"), ("bsd", "Use of this source code is governed by a BSD-style license"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions"),
+    ("apache-2.0", "you may not use this file except in compliance with the License."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."), ("zlib", '"license": "Zlib"'),
+    ("epl", "made available under the terms of the Eclipse Public License 2.0"), ("cc0", "CC0 1.0 Universal"),
+    ("artistic", "it under the same terms as Perl itself"), ("lgpl", "SPDX-License-Identifier: LGPL-2.1-only"),
+    ("agpl", "SPDX-License-Identifier: AGPL-3.0-only"), ("ofl", "licensed under the SIL Open Font License, Version 1.1."),
+    ("python", "Released under the PSF license"), ("ms-pl", "Microsoft Public License (Ms-PL)"),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("ogl", "licensed under the Open Government Licence v3.0"), ("postgresql", "released under the PostgreSQL License"),
+    ("proprietary", "No part of this publication may be reproduced"), ("", "not licensed under the GPL"),
+    ("", "Er kam mit dem Python und Ruby by the river"),
+])
+def test_license_lines(label, line):
+    rules = license_scan.signatures()
+    keywords = frozenset().union(*(rule.keywords for rule in rules))
+    assert license_scan.scan_text(line, rules, keywords)[5] == label
+
+
+@pytest.mark.parametrize("label", license_scan.LICENSES)
+def test_every_license_name_is_found(label):
+    rules = license_scan.signatures()
+    keywords = frozenset().union(*(rule.keywords for rule in rules))
+    one = license_scan.LICENSES[label]
+    for name in one.names + one.short:
+        if name.replace(" ", "").isalnum():
+            assert label in license_scan.scan_text(f"SPDX-License-Identifier: {name}", rules, keywords)[5].split(",")
+
+
 def test_decontamination(spark):
     rng = random.Random(5)
     items = [prose(rng, 30) for _ in range(5)]
