@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.llm import exact_dedup as exact
 from crease.llm import jaccard_join as jaccard
-from crease.llm import (decontamination, language_id, license_scan, mixing, suffix_dedup, toxicity,
+from crease.llm import (decontamination, language_id, license_scan, mixing, quality, resampling, suffix_dedup, toxicity,
                         url_filter, warc)
 from crease.session import data_file, scratch_path
 
@@ -85,3 +85,15 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occurred earlier."""
     return suffix_dedup.remove_repeats(_table(spark, data_dir, "documents"), least=100).drop("kept")
+
+
+def resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the documents that look most like the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality; a fifth of the documents lend no labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    scored = quality.score_quality(docs, labels.where(~_in_fold(5, 0)))
+    return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", "predicted")
