@@ -43,12 +43,22 @@ def matches_since(df: DataFrame, since: str | None = REPORT_START) -> DataFrame:
     return df.where(F.col("date") >= F.lit(since).cast("date"))
 
 
-def filter_balls(balls: DataFrame, **equals) -> DataFrame:
-    """ANDed exact equality filters, e.g. ``filter_balls(b, batter='X', bowler='Y')``."""
-    for column, value in equals.items():
-        if value is not None:
-            balls = balls.where(F.col(column) == F.lit(value))
-    return balls
+def filter_balls(balls: DataFrame, since: str | None = REPORT_START, match_id: int | None = None,
+                 batter: str | None = None, bowler: str | None = None, batting_team: str | None = None,
+                 bowling_team: str | None = None) -> DataFrame:
+    """Balls that equal every given argument in the column of that name.
+
+    Names compare without regard to case; blanks and accents count. A NULL never
+    equals an argument, and matches without balls have no rows here.
+    """
+    found = matches_since(balls, since).where(F.col("match_id").isNotNull())
+    if match_id is not None:
+        found = found.where(F.col("match_id") == F.lit(match_id).cast("bigint"))
+    names = {"batter": batter, "bowler": bowler, "batting_team": batting_team, "bowling_team": bowling_team}
+    for column, name in names.items():
+        if name is not None:
+            found = found.where(F.lower(column) == F.lower(F.lit(name)))
+    return found
 
 
 def search_batters(balls: DataFrame, pattern: str, since: str | None = REPORT_START) -> DataFrame:

@@ -33,6 +33,25 @@ def partnerships(deliveries: DataFrame) -> DataFrame:
                  count_when(F.col("is_wicket") == 1).cast("bigint").alias("wickets")))
 
 
+def innings_progress(deliveries: DataFrame) -> DataFrame:
+    """Runs and wickets in each over of an innings and up to its end, legal balls and run rate.
+
+    Overs without a ball have no row. Balls are added up per over before the shuffle, so
+    the running totals go over the few rows of one innings.
+    """
+    overs = deliveries.groupBy("match_id", "inning", "over_no").agg(
+        F.sum("total_runs").cast("bigint").alias("over_runs"),
+        count_when(F.col("is_wicket") == 1).cast("bigint").alias("over_wickets"),
+        count_when(legal()).cast("bigint").alias("over_legal"))
+    so_far = (Window.partitionBy("match_id", "inning").orderBy("over_no")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (overs.withColumn("runs", F.sum("over_runs").over(so_far))
+            .withColumn("wickets", F.sum("over_wickets").over(so_far))
+            .withColumn("legal_balls", F.sum("over_legal").over(so_far))
+            .select("match_id", "inning", "over_no", "over_runs", "over_wickets", "runs", "wickets", "legal_balls",
+                    rate(F.col("runs") * 6, "legal_balls").alias("run_rate")))
+
+
 def partnership_records(stands: DataFrame) -> DataFrame:
     """Career record of every batting pair: stands, runs, balls and the best stand."""
     return (stands.groupBy("batter_1", "batter_2")
@@ -144,3 +163,19 @@ SELECT bowler, phase, CAST(n AS BIGINT) AS balls, CAST(n // 6 AS BIGINT) AS over
        CAST(runs AS DOUBLE) / NULLIF(n // 6, 0) AS economy
 FROM bp
 """
+
+
+INNINGS_PROGRESS_SQL_TAIL = """
+, overs AS (
+  SELECT match_id, inning, over_no, sum(total_runs) AS r, count_if(is_wicket = 1) AS w,
+         count_if(extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS l
+  FROM clean_deliveries GROUP BY ALL
+), totals AS (
+  SELECT *, sum(r) OVER so_far AS runs, sum(w) OVER so_far AS wickets, sum(l) OVER so_far AS legal
+  FROM overs WINDOW so_far AS (PARTITION BY match_id, inning ORDER BY over_no)
+)
+SELECT match_id, inning, over_no, CAST(r AS BIGINT) AS over_runs, CAST(w AS BIGINT) AS over_wickets,
+       CAST(runs AS BIGINT) AS runs, CAST(wickets AS BIGINT) AS wickets, CAST(legal AS BIGINT) AS legal_balls,
+       CAST(6 * runs AS DOUBLE) / NULLIF(legal, 0) AS run_rate
+FROM totals
+"""

@@ -30,8 +30,9 @@ def _entry(name, team, opp, runs, credited, anyw, catch, runout, role):
         catch.alias("catch"), runout.alias("runout"), F.lit(role).alias("role"))
 
 
-def player_entries(balls: DataFrame) -> DataFrame:
-    """One row per (ball, role): the batter, the bowler and, on a catch or run-out, the fielder."""
+def player_entries(balls: DataFrame, keep: tuple[str, ...] = ("match_id", "season", "venue")) -> DataFrame:
+    """One row per (ball, role): the batter, the bowler and, on a catch or run-out, the fielder.
+    Each has the ball's columns named in ``keep``."""
     one = F.lit(1).cast("bigint")
     none_l = F.lit(None).cast("bigint")
     none_s = F.lit(None).cast("string")
@@ -44,7 +45,7 @@ def player_entries(balls: DataFrame) -> DataFrame:
         _entry(F.when(fielded, F.col("fielder")), none_s, none_s, none_l, none_l, none_l,
                F.when(fielded & is_catch(), one), F.when(fielded & is_run_out(), one), "field"),
     )
-    exploded = balls.select("match_id", "season", "venue", F.inline(entries))
+    exploded = balls.select(*keep, F.inline(entries))
     # Balls without a catch or run-out give an empty fielder entry: drop it.
     return exploded.where((F.col("role") != "field") | F.col("player_name").isNotNull())
 

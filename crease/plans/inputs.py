@@ -10,7 +10,7 @@ import hashlib
 from crease.operators.balls import REPORT_START, ball_by_ball, matches_since
 from crease.session import data_file, storage_root
 from crease.sources.clean import latest_balls, latest_matches, split_valid
-from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests
+from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests, read_team_sheets
 from crease.sources.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from crease.sources.sinks import current_version, filesystem, read_table, write_table
 
@@ -31,6 +31,10 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_file(data_dir, "points_requests"))
 
 
+def team_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_team_sheets(spark, data_file(data_dir, "team_sheets"))
+
+
 def _feed_version(spark: SparkSession, path: str) -> str:
     """Identity of one version of a feed: path, length and modification time of every
     file in it, those in subfolders included."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crease.operators import balls as ball_ops
 from crease.operators import features as feature_ops
-from crease.operators import approx, form, innings, leaders, profile, quality, reports, scorecards
+from crease.operators import (approx, form, grounds, innings, leaders, matchups, profile, quality, reports, revisions,
+                              scorecards)
 from crease.operators.commentary import commentary_ball_link as link_commentary
 from crease.operators.commentary import extract_commentary as extract_pages
 from crease.plans import inputs
@@ -98,6 +99,11 @@ def batter_search(spark: SparkSession, data_dir: str, pattern: str | None = None
     return ball_ops.search_batters(inputs.balls(spark, data_dir), pattern)
 
 
+def filter_balls(spark: SparkSession, data_dir: str, **equals) -> DataFrame:
+    """Balls from 2010 of a given match, batter, bowler or team, or any combination of these."""
+    return ball_ops.filter_balls(inputs.balls(spark, data_dir), **equals)
+
+
 # ---------------------------------------------------------------- reports
 def opponent_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting average per day, strike rate and bowling economy per player and team."""
@@ -144,6 +150,11 @@ def matchup_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.matchup_matrix(inputs.balls(spark, data_dir))
 
 
+def bowling_type_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every batter's record against pace and against spin."""
+    return matchups.bowling_type_matchups(inputs.clean_balls(spark, data_dir), inputs.team_sheets(spark, data_dir))
+
+
 # ---------------------------------------------------------------- scorecards
 def player_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team, opponent, runs, credited wickets, catches and run-outs per match and player."""
@@ -216,6 +227,16 @@ def features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
                                               bounds=inputs.match_bounds(spark, data_dir))
 
 
+def points_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose fantasy points changed after their match was first published."""
+    return revisions.points_revisions(inputs.raw_deliveries(spark, data_dir), inputs.clean_matches(spark, data_dir))
+
+
+def venue_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One suggested name per ground for all its stored spellings."""
+    return grounds.venue_alias_suggestions(inputs.clean_matches(spark, data_dir))
+
+
 def best_performances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table by player, highest points first."""
     return feature_ops.best_performances(
@@ -464,6 +485,11 @@ def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.partnerships(inputs.clean_balls(spark, data_dir))
 
 
+def innings_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and wickets after each over of every innings."""
+    return innings.innings_progress(inputs.clean_balls(spark, data_dir))
+
+
 def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, wickets and run rate per team, season and innings phase."""
     return innings.phase_scoring(inputs.balls(spark, data_dir))
@@ -484,6 +510,12 @@ def bowler_phase_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     return innings.bowler_phase_economy(inputs.clean_balls(spark, data_dir))
 
 
+INNINGS_PROGRESS_SQL = CLEAN_TABLES_SQL + innings.INNINGS_PROGRESS_SQL_TAIL
+MATCH_SCORECARD_SQL = CLEAN_TABLES_SQL + scorecards.MATCH_SCORECARD_SQL_TAIL
+BOWLING_TYPE_MATCHUPS_SQL = CLEAN_TABLES_SQL + matchups.BOWLING_TYPE_MATCHUPS_SQL_TAIL
+POINTS_REVISIONS_SQL = CLEAN_TABLES_SQL + revisions.POINTS_REVISIONS_SQL_TAIL
+VENUE_ALIAS_SUGGESTIONS_SQL = CLEAN_TABLES_SQL + grounds.VENUE_ALIAS_SUGGESTIONS_SQL_TAIL
+FILTER_BALLS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM balls_2010 WHERE match_id IS NOT NULL"
 PARTNERSHIPS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIPS_SQL_TAIL
 PARTNERSHIP_RECORDS_SQL = CLEAN_TABLES_SQL + innings.PARTNERSHIP_RECORDS_SQL_TAIL
 BOWLER_PHASE_ECONOMY_SQL = CLEAN_TABLES_SQL + innings.BOWLER_PHASE_ECONOMY_SQL_TAIL

@@ -64,6 +64,14 @@ REQUESTS_SCHEMA = T.StructType([
     T.StructField("avg_wickets_last_5_innings_at_that_venue", T.DoubleType()),
 ])
 
+TEAM_SHEETS_SCHEMA = T.StructType([
+    T.StructField("match_id", T.LongType()),
+    T.StructField("team", T.StringType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("batting_hand", T.StringType()),
+    T.StructField("bowling_style", T.StringType()),
+])
+
 TRAINING_SCHEMA = T.StructType([
     T.StructField("match_id", T.LongType()),
     T.StructField("season", T.StringType()),
