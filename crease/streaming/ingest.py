@@ -19,7 +19,8 @@ from crease.sources.schemas import (
 from crease.streaming.changelog import epoch_writer, newest_per_key, read_changes
 
 
-def _newest_versions(stream: DataFrame, key: list[str], version: str, columns: list[str]) -> DataFrame:
+def newest_versions(stream: DataFrame, key: list[str], version: str, columns: list[str]) -> DataFrame:
+    """The newest version per key of all rows that the stream brought so far."""
     rest = [c for c in columns if c not in key and c != version]
     latest = F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in rest]))
     return stream.groupBy(*key).agg(latest.alias("v")).select(
@@ -33,7 +34,7 @@ def start_ingest(spark: SparkSession, source: str, changes: str, checkpoint: str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    writer = (_newest_versions(stream, key, version, columns).writeStream
+    writer = (newest_versions(stream, key, version, columns).writeStream
               .outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(epoch_writer(changes)))
     writer = writer.trigger(availableNow=True) if available_now else writer
