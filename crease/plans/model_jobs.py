@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.models import elevens
 from crease.models import preprocessing as prep
 from crease.models import training
+from crease.operators import features as feature_ops
 from crease.plans import inputs
-from crease.plans.jobs import build_training_set, training_set
+from crease.plans.jobs import build_training_set, features_point_in_time, training_set
 from crease.session import scratch_path, table_path
 from crease.sources.sinks import read_table, write_table
 
@@ -93,3 +95,25 @@ def predict_points(spark: SparkSession, data_dir: str, model_name: str = trainin
         model = training.load_model(spark, root, model_name)
     return training.score_requests(model, inputs.requests(spark, data_dir))
 
+
+
+def pick_elevens(spark: SparkSession, data_dir: str, cut_off: str | None = None) -> DataFrame:
+    """For every match from ``cut_off`` on, the eleven players with the most predicted points.
+
+    The forest learns from earlier matches alone, on features that look back only. By default the
+    cut-off is 1 January of the year of the newest match. Writes the picks, and the
+    model's RMSE and R-squared on the later matches as the table ``eleven_metrics``.
+    """
+    dates = inputs.clean_matches(spark, data_dir).select(F.col("id").alias("match_id"), "date")
+    since = (F.trunc(F.lit(dates.agg(F.max("date")).first()[0]), "year") if cut_off is None
+             else F.lit(cut_off).cast("date"))
+    path = scratch_path(spark, "dated-training-rows")
+    (feature_ops.training_set(features_point_in_time(spark, data_dir)).join(dates, "match_id")
+     .withColumn("is_test", F.col("date") >= since).write.parquet(path))
+    rows = spark.read.parquet(path)
+    encoder, encoded = training.encode_and_store(rows.where("NOT is_test"), scratch_path(spark, "encoded"))
+    model = training.fit_model(training.FOREST, encoder, encoded)
+    predicted = spark.read.parquet(write_table(training.predictions(model, rows.where("is_test")),
+                                               table_path(spark, "later_predictions")))
+    write_table(training.regression_metrics(predicted), table_path(spark, "eleven_metrics"))
+    return spark.read.parquet(write_table(elevens.pick_elevens(predicted), table_path(spark, "elevens")))
