@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ STEM = 4
 BLOCK = 64
 
 
-def telling_words(examples: DataFrame, most: int, least_chi2: float = 30.0) -> list[str]:
-    """The words and word stems whose presence depends most on the label, by the
-    chi-squared statistic. A stem, the first ``STEM`` letters and a star, catches
+def telling_words(examples: DataFrame, least_chi2: float = 30.0) -> list[str]:
+    """The words and word stems whose presence depends on the label, by the
+    chi-squared test. A stem, the first ``STEM`` letters and a star, catches
     forms of a word that no example has."""
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     stems = F.transform(found, lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*")))
@@ -33,7 +34,7 @@ def telling_words(examples: DataFrame, most: int, least_chi2: float = 30.0) -> l
     chi2 = F.try_divide(n * F.pow(F.col("a") * d - F.col("b") * c, F.lit(2)),
                         (F.col("a") + F.col("b")).cast("double") * (c + d) * F.col("toxic") * F.col("clean"))
     best = (counts.join(F.broadcast(totals)).withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-            .orderBy(F.desc("chi2"), "word").limit(most))
+            .orderBy(F.desc("chi2"), "word"))
     return [row["word"] for row in best.collect()]
 
 
@@ -65,79 +66,83 @@ def count_words(docs: DataFrame, words: list[str]) -> DataFrame:
         count, f"doc_id {id_type}, words array<int>, counts array<int>")
 
 
-def dense(rows: pd.DataFrame, n: int) -> np.ndarray:
-    """The sparse counts of ``count_words`` as a matrix with ``n`` columns."""
-    matrix = np.zeros((len(rows), n))
-    if len(rows):
-        sizes = [len(w) for w in rows["words"]]
-        matrix[np.repeat(np.arange(len(rows)), sizes),
-               np.concatenate([*rows["words"]]).astype(int)] = np.concatenate([*rows["counts"]])
-    return matrix
+def flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The counts of ``count_words`` as three arrays: row, word and how often it occurs there."""
+    words, counts = (rows[name].combine_chunks() for name in ("words", "counts"))
+    return (np.repeat(np.arange(len(rows)), np.diff(words.offsets)), words.flatten().to_numpy(), counts.flatten().to_numpy())
 
 
 class NearestExamples:
     """Exact cosine search over labelled TF-IDF vectors through a block-max inverted index.
 
-    Examples with equal vectors form one entry. Entries lie in blocks; for each
-    term a block stores the entries' weights and their maximum. A query adds up
-    the maxima, visits blocks in falling order of that bound and stops once the
-    bound is below its k-th best cosine.
+    Examples with equal vectors form one entry. Entries lie in blocks; a block stores its
+    entries' weights and, for each term, their maximum. A query adds up the maxima, visits
+    blocks in falling order of that bound and stops once the bound is below its k-th best cosine.
     """
 
-    def __init__(self, counts: np.ndarray, toxic: np.ndarray, ids: np.ndarray, idf: np.ndarray, k: int = 15):
+    def __init__(self, examples: pa.Table, idf: np.ndarray, k: int = 15):
         self.idf, self.k = idf, k
-        vectors = self.vectors(counts)
-        entries, first, where = np.unique(vectors.round(6), axis=0, return_index=True, return_inverse=True)
-        where = where.ravel()
-        self.size = np.bincount(where).astype(float)
-        self.toxic = np.bincount(where, toxic)
+        toxic, ids = examples["toxic"].to_numpy(), examples["doc_id"].to_numpy()
+        vectors = self.vectors(examples)
+        entries: dict[bytes, int] = {}
+        where = np.array([entries.setdefault(terms.tobytes() + weights.tobytes(), len(entries))
+                          for terms, weights in vectors], int)
+        first = np.unique(where, return_index=True)[1]
+        self.size, self.toxic = np.bincount(where).astype(float), np.bincount(where, toxic)
         self.ids, self.prior = ids[first], (toxic.mean() if len(toxic) else 0.0)
-        blocks = -(-len(entries) // BLOCK)
-        padded = np.zeros((blocks * BLOCK, vectors.shape[1]))
-        padded[:len(entries)] = entries
-        self.postings = padded.reshape(blocks, BLOCK, -1).transpose(2, 0, 1).copy()  # term, block, entry
-        self.highest = self.postings.max(axis=2)
+        self.blocks, self.highest = [], np.zeros((-(-len(first) // BLOCK), len(idf) + 1), np.float32)
+        for block, highest in enumerate(self.highest):
+            own = [vectors[i] for i in first[block * BLOCK:(block + 1) * BLOCK]]
+            terms, weights = (np.concatenate(part) for part in zip(*own))
+            np.maximum.at(highest, terms, np.nextafter(weights.astype(np.float32), np.float32(2)))
+            self.blocks.append((np.repeat(np.arange(len(own)), [len(t) for t, _ in own]), terms, weights, len(own)))
         self.known: dict[bytes, tuple] = {}
 
-    def vectors(self, counts: np.ndarray) -> np.ndarray:
-        """Unit TF-IDF vectors. An implicit term that every text has once keeps the
-        cosine sensitive to how much of the other terms there is."""
-        weights = np.log1p(counts) * self.idf
-        whole = np.hstack([weights, np.full((len(counts), 1), self.idf.mean() if len(self.idf) else 1.0)])
-        return whole / np.linalg.norm(whole, axis=1, keepdims=True)
-
-    def nearest(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def vectors(self, rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The terms of each row's unit TF-IDF vector and their weights. A last term that every text
+        has once keeps the cosine sensitive to how much of the other terms there is."""
+        row, word, count = flat(rows)
+        order = np.lexsort((word, row))
+        row, word, weight = row[order], word[order], (np.log1p(count) * self.idf[word])[order]
+        common = self.idf.mean() if len(self.idf) else 1.0
+        length = np.sqrt(np.bincount(row, weight ** 2, len(rows)) + common ** 2)
+        ends = np.cumsum(np.bincount(row, minlength=len(rows)))
+        weight = (weight / length[row]).round(6)
+        return [(np.append(word[start:end], len(self.idf)), np.append(weight[start:end], last))
+                for start, end, last in zip([0, *ends], ends, (common / length).round(6))]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The k most similar entries and their cosines."""
-        terms = np.flatnonzero(query)
-        bound = query[terms] @ self.highest[terms]
+        query = np.zeros(len(self.idf) + 1)
+        query[terms] = weights
+        bound = self.highest[:, terms] @ weights
         found, cosines = np.zeros(0, int), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
             if len(found) == self.k and bound[block] <= cosines[-1]:
                 break
-            own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.size)))
-            found = np.append(found, own)
-            cosines = np.append(cosines, query[terms] @ self.postings[terms, block, :len(own)])
+            entry, held, weight, size = self.blocks[block]
+            found = np.append(found, block * BLOCK + np.arange(size))
+            cosines = np.append(cosines, np.bincount(entry, query[held] * weight, size))
             best = np.lexsort((found, -cosines))[:self.k]
             found, cosines = found[best], cosines[best]
         return found, cosines
 
-    def score(self, query: np.ndarray) -> tuple[float, list[int]]:
+    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
         """The distance-weighted share of toxic examples, drawn to the prior where
         there are few near ones, and the ids of the nearest examples."""
-        key = query.tobytes()
+        key = terms.tobytes() + weights.tobytes()
         if key not in self.known:
-            found, cosines = self.nearest(query)
+            found, cosines = self.nearest(terms, weights)
             votes = np.minimum(self.size[found], 50) * np.exp((cosines - cosines[0]) / 0.05)
             rate = self.toxic[found] / self.size[found]
             self.known[key] = (float((votes @ rate + 0.1 * self.prior) / (votes.sum() + 0.1)),
                                self.ids[found[:3]].tolist())
-            if len(self.known) > 200_000:
+            if len(self.known) > 50_000:
                 self.known.pop(next(iter(self.known)))
         return self.known[key]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, most_words: int = 500,
-                   threshold: float = 0.7) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, threshold: float = 0.7) -> DataFrame:
     """How toxic each text is, judged by the labelled examples most like it.
 
     ``labels`` has doc_id and toxic (0 or 1; null rows don't count). At most
@@ -154,7 +159,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
     docs = docs.select("doc_id", "text")
     examples = docs.join(F.broadcast(chosen), "doc_id").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    words = telling_words(examples, most_words)
+    words = telling_words(examples)
     counted = settle(count_words(docs, words))
     n, present = len(words), np.zeros(len(words))
 
@@ -169,20 +174,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_0
                 .groupBy("word").agg(F.sum("texts").alias("texts")).collect()):
         present[row["word"]] = row["texts"]
     idf = np.log((1 + counted.count()) / (1 + present))
-    sample = counted.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(most_examples).toPandas()
+    sample = counted.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").limit(most_examples).toArrow()
     if not len(sample):
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"),
                            F.array().cast("array<long>").alias("evidence"))
-    index = docs.sparkSession.sparkContext.broadcast(
-        NearestExamples(dense(sample, n), sample["toxic"].to_numpy(float), sample["doc_id"].to_numpy(), idf))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    index = docs.sparkSession.sparkContext.broadcast(NearestExamples(sample, idf))
+    result = pa.schema([("doc_id", sample.schema.field("doc_id").type), ("score", pa.float64()),
+                        ("predicted", pa.int32()), ("evidence", pa.list_(pa.int64()))])
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = index.value
         for batch in batches:
-            vectors = near.vectors(dense(batch, n)).round(6)
-            scores, evidence = zip(*map(near.score, vectors))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores,
-                                "predicted": (np.array(scores) >= threshold).astype(int), "evidence": evidence})
+            found = [near.score(*vector) for vector in near.vectors(pa.Table.from_batches([batch]))]
+            scores = [score for score, _ in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(scores, pa.float64()), pa.array([int(s >= threshold) for s in scores], pa.int32()),
+                 pa.array([ids for _, ids in found], pa.list_(pa.int64()))], schema=result)
 
-    return counted.mapInPandas(judge, f"doc_id {id_type}, score double, predicted int, evidence array<long>")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return counted.mapInArrow(judge, f"doc_id {id_type}, score double, predicted int, evidence array<long>")
