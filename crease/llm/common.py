@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_with_ids(df: DataFrame, function: Callable, schema: str, id_col: str = "doc_id") -> DataFrame:
+    """``df.mapInPandas`` with the ids passed as text: pandas would round large numbers beside nulls.
+    ``schema`` gives the result's columns after the id."""
+    id_type = df.schema[id_col].dataType.simpleString()
+    return (df.withColumn(id_col, F.col(id_col).cast("string")).mapInPandas(function, f"`{id_col}` string, {schema}")
+            .withColumn(id_col, F.col(id_col).cast(id_type)))
+
+
 def unit_random(*cols: Column | str, seed: int) -> Column:
     """A number in (0, 1) that depends on the given values and the seed alone."""
     return (F.pmod(F.xxhash64(*cols, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

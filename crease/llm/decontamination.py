@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import SPREAD, HashArray, pieces
+from crease.llm.common import SPREAD, HashArray, map_with_ids, pieces
 
 FILTER = 20  # bits of a q-gram's hash in the first, coarse test
 LOT = 1 << 17  # characters searched together
@@ -129,11 +129,12 @@ def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, leas
     usable = items.where(F.length("text") >= least_bytes).select("item_id", "text")
     total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (items, "item_id")))
-    schema = f"doc_id {id_type}, item_id {item_type}, place long, edits int"
+    schema = f"item_id {item_type}, place long, edits int"
     blocks = -(-total // block_bytes)
     found = [_find_block(docs, usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas(),
                          edit_share, least_bytes, schema) for block in range(blocks)]
-    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame(
+        [], f"doc_id {id_type}, {schema}")
 
 
 def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, least: int, schema: str) -> DataFrame:
@@ -141,7 +142,7 @@ def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, least: int,
     long_enough = texts.str.len() >= least
     items, texts = items[long_enough], texts[long_enough].tolist()
     if not texts:
-        return docs.sparkSession.createDataFrame([], schema)
+        return docs.sparkSession.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
     shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(items["item_id"].to_numpy(), texts, share))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,4 +165,4 @@ def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, least: int,
             yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "item_id": index.ids[items],
                                 "place": places, "edits": edits})
 
-    return docs.select("doc_id", "text").mapInPandas(search, schema)
+    return map_with_ids(docs.select("doc_id", "text"), search, schema)

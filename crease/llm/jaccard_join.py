@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from crease.llm.common import LOWER, SPREAD, UPPER, settle, small_or_shuffled
+from crease.llm.common import LOWER, SPREAD, UPPER, map_with_ids, settle, small_or_shuffled
 from crease.llm.graph import components
 
 SPACE = re.compile(r"[\x20\x09-\x0D]")
@@ -223,6 +223,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     with one leader, the text that most of its group was copied from; then what still
     meets across groups is compared in full.
     """
+    docs = docs.select("doc_id", "text")
     levels = docs.sparkSession.sparkContext.broadcast(rarity_levels(docs, size))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -237,9 +238,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
             out.insert(0, "doc_id", batch["doc_id"])
             yield out
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    read_docs = docs.select("doc_id", "text").mapInPandas(
-        read, f"doc_id {id_type}, n_shingles long, same binary, rare array<long>")
+    read_docs = map_with_ids(docs, read, "n_shingles long, same binary, rare array<long>")
     firsts = read_docs.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by(
         F.struct("n_shingles", "rare"), "doc_id").alias("set"))
     meets = firsts.select(F.col("first").alias("doc_id"), F.col("set.n_shingles").alias("n"),

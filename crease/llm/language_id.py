@@ -28,16 +28,18 @@ def _symbols() -> np.ndarray:
 
 def ngrams(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The codes of the n-grams that end at each character of the parts, run of
-    spaces counted once; the part each belongs to; and whether it ends in a letter."""
-    padded = [" " * (ORDER - 1) + part.lower() for part in parts]
+    spaces counted once; the part each belongs to; and whether it ends in a letter.
+    Spaces stand before and after each part, so none sees its neighbours."""
+    padded = [" " * (ORDER - 1) + part.lower() + " " for part in parts]
     raw = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32)
     symbol = _symbols()[raw]
     code = symbol.copy()
     for back in range(1, ORDER):
         code[back:] |= symbol[:-back] << np.uint64(16 * back)
-    part = np.repeat(np.arange(len(parts)), [len(p) for p in padded])
+    sizes = np.array([len(p) for p in padded])
+    part = np.repeat(np.arange(len(parts)), sizes)
     use = (code & np.uint64(0xFFFFFFFF)) != (32 << 16 | 32)
-    use[:ORDER - 1] = False
+    use[np.cumsum(sizes) - sizes] = False  # the first space would follow the neighbour's last one
     code, part = code[use], part[use]
     return code, part, (code & np.uint64(0xFFFF)) != 32
 
@@ -122,7 +124,6 @@ def add_costs(texts: DataFrame, block: DataFrame, n_languages: int) -> DataFrame
     found = block.select("gram", F.col("logs").cast("array<float>").alias("logs")).toArrow()
     logs = found["logs"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
     shared = texts.sparkSession.sparkContext.broadcast(HashArray(found["gram"].to_numpy().view(np.uint64), logs))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -142,7 +143,7 @@ def add_costs(texts: DataFrame, block: DataFrame, n_languages: int) -> DataFrame
                 np.add.at(letters, rows, np.bincount(part[letter], minlength=len(parts)))
             yield batch[["row", "doc_id"]].assign(cost=list(cost), size=size, letters=letters)
 
-    return texts.mapInPandas(add, f"row long, doc_id {id_type}, cost array<double>, size long, letters long")
+    return texts.mapInPandas(add, "row long, doc_id string, cost array<double>, size long, letters long")
 
 
 def identify_language(docs: DataFrame, learn_from: Column, most_values: int = 1 << 24) -> DataFrame:
@@ -167,7 +168,7 @@ def identify_language(docs: DataFrame, learn_from: Column, most_values: int = 1
     table = log_probabilities(counts, languages)
     usual = usual_costs(table, languages)
     blocks = -(-table.count() * len(languages) // most_values)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("doc_id"), "text")
     if blocks > 1:
         texts = settle(texts)  # every block must see the same row numbers
     costs = reduce(DataFrame.unionAll, (
@@ -196,5 +197,6 @@ def identify_language(docs: DataFrame, learn_from: Column, most_values: int = 1
                 "score": np.where(known, np.where(reliable, 1, 0.5) / odds.sum(axis=1), 0.0),
                 "cross_entropy": np.where(known, lowest, np.nan), "reliable": reliable & known})
 
-    return costs.select("doc_id", "cost", "size", "letters").mapInPandas(
-        identify, f"doc_id {id_type}, lang_pred string, score double, cross_entropy double, reliable boolean")
+    return (costs.select("doc_id", "cost", "size", "letters").mapInPandas(
+        identify, "doc_id string, lang_pred string, score double, cross_entropy double, reliable boolean")
+        .withColumn("doc_id", F.col("doc_id").cast(id_type)))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from crease.llm.common import map_with_ids
+
 # Phrases whose every occurrence counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -208,13 +211,17 @@ def scan_text(text: str | None, rules: list[Signature], keywords: frozenset[str]
     there = {keyword for keyword in keywords if keyword in joined}
     if not there:
         return len(words), 0, None, None, "", "", 0.0
-    places, base, score = [], set(), 0.0
+    starts, base = [], set()
     for phrase, label in PHRASES.items():
         at = joined.find(f" {phrase} ")
         while at >= 0:
-            places.append(joined.count(" ", 0, at))
+            starts.append(at)
             base.add(label)
             at = joined.find(f" {phrase} ", at + 1)
+    places, seen = [], 0  # words before each phrase, counted on from the phrase before
+    for before, at in pairwise([0, *sorted(starts)]):
+        seen += joined.count(" ", before, at)
+        places.append(seen)
     found = [Detection(m.start(), m.end(), rank, rule.label, rule.score)
              for rank, rule in enumerate(rules) if not there.isdisjoint(rule.keywords)
              for m in rule.pattern.finditer(joined)]
@@ -237,7 +244,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     is the confidence of the strongest evidence. Null and empty texts have no
     words and no labels.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
     names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,6 +256,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             out.insert(0, id_col, batch[id_col])
             yield out
 
-    return docs.selectExpr(f"`{id_col}`", f"`{text_col}` AS text").mapInPandas(
-        scan, f"{id_col} {id_type}, n_words long, n_base long, first_word long, last_word long, "
-              "base_labels string, labels string, score double")
+    return map_with_ids(docs.selectExpr(f"`{id_col}`", f"`{text_col}` AS text"), scan,
+                        "n_words long, n_base long, first_word long, last_word long, "
+                        "base_labels string, labels string, score double", id_col)

@@ -62,8 +62,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epoch
     u depends on the id and the seed, so reruns agree. Keys are summed up within
     ranges first and then over the ranges' totals, both about the square root of
     the number of documents, so one source may hold any share of the rows. Null
-    texts have size 0; null sources form a source of their own; repeated rows
-    count as often as they occur and are taken alike.
+    texts have size 0; null sources form a source of their own; of
+    repeated rows each counts, and each is drawn by itself.
     """
     quality = symbol_quality() if quality is None else quality
     measured = settle(docs.select(

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.common import map_with_ids
+
 # Words are runs of letters and digits; runs of other characters count as words, too, since
 # junk shows in them. Upper case is kept for the same reason.
 TOKEN = re.compile(r"[^\W_]+|(?:[^\w\s]|_)+")
@@ -111,7 +113,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, mo
     Other columns are ignored.
     """
     weights = train(docs, labels, most_examples, shards, passes)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,7 +120,5 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, mo
             sums = [shared.value[slots] @ values for slots, values in map(word_features, batch["text"])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.array(sums)))})
 
-    return (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-            .mapInPandas(score, "doc_id string, score double")
-            .select(F.col("doc_id").cast(id_type).alias("doc_id"), "score",
-                    (F.col("score") >= threshold).cast("int").alias("predicted")))
+    return map_with_ids(docs.select("doc_id", "text"), score, "score double").withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))

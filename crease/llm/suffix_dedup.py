@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import SPREAD
+from crease.llm.common import map_with_ids, SPREAD
 
 GRAM = 32  # bytes in the anchors' grams
 SEGMENT = 1 << 17  # bytes of a text handled at once
@@ -268,7 +268,6 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     suffixes = candidate_suffixes(docs, anchored.where("NOT whole"), least)
     spans = anchored.where("whole").select("doc_id", "start", "covers").unionAll(later_occurrences(suffixes, least))
     by_doc = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "covers")).alias("spans"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -285,5 +284,5 @@ def remove_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
                 rows.append((doc_id, len(data), len(data) - len(rest), n, hashlib.sha256(rest).hexdigest(), rest))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return _with_text(docs, by_doc, "left").mapInPandas(
-        cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return map_with_ids(
+        _with_text(docs, by_doc, "left"), cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import LOWER, UPPER
+from crease.llm.common import map_with_ids, LOWER, UPPER
 
 
 class Rule(NamedTuple):
@@ -117,7 +117,6 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[Rule], other_rules: Sequen
     names = np.array([r.name for r in rules] + [None], object)
     sites = np.array([r.name for r in rules[:len(site_rules)]] + [None] * (len(other_rules) + 1), object)
     verdicts = np.array([r.verdict for r in rules] + ["allow"], object)
-    id_type = pages.schema[id_col].dataType.simpleString()
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = GlobAutomaton([r.glob for r in rules])
@@ -129,5 +128,5 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[Rule], other_rules: Sequen
 
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"),
                          url_path(F.col(url_col)).alias("path"))
-    return parts.mapInPandas(
-        judge, f"{id_col} {id_type}, host string, path string, rule string, verdict string, matched string")
+    return map_with_ids(
+        parts, judge, "host string, path string, rule string, verdict string, matched string", id_col)
