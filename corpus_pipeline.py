@@ -4,7 +4,7 @@
 documents that the one before kept, and returns documents with the same columns.
 ``run`` stores each stage's result as Parquet and goes on from there, so a lost
 executor costs at most one stage. Rows without a doc_id can't be matched with a
-decision and stay.
+decision and stay, except that the mix takes or leaves them together.
 """
 
 from __future__ import annotations
@@ -44,8 +44,12 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the weighted mix, with ``repeats``: how often to train on each."""
-    taken = mix_sources(docs).where("repeats > 0").select(F.col("doc_id").alias("_taken"), "repeats").distinct()
+    """The documents of the weighted mix, with ``repeats``: how often to train on each.
+
+    Rows that share an id, or have none, are all taken as often as the one taken most.
+    """
+    taken = (mix_sources(docs).where("repeats > 0").groupBy(F.col("doc_id").alias("_taken"))
+             .agg(F.max("repeats").alias("repeats")))
     return docs.drop("repeats").join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).drop("_taken")
 
 
