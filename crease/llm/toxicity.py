@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.common import settle
+from crease.llm.common import map_with_ids, settle
 
 LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 4
@@ -53,8 +53,6 @@ def word_counts(text: str | None, words: dict[str, int], limit: int = 1 << 20) -
 
 def count_words(docs: DataFrame, words: list[str]) -> DataFrame:
     """For every text doc_id and two arrays: which of ``words`` occur, and how often."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {word: i for i, word in enumerate(words)}
         for batch in batches:
@@ -62,14 +60,14 @@ def count_words(docs: DataFrame, words: list[str]) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [[known[w] for w in c] for c in counted],
                                 "counts": [list(c.values()) for c in counted]})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        count, f"doc_id {id_type}, words array<int>, counts array<int>")
+    return map_with_ids(docs.select("doc_id", "text"), count, "words array<int>, counts array<int>")
 
 
 def flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The counts of ``count_words`` as three arrays: row, word and how often it occurs there."""
     words, counts = (rows[name].combine_chunks() for name in ("words", "counts"))
-    return (np.repeat(np.arange(len(rows)), np.diff(words.offsets)), words.flatten().to_numpy(), counts.flatten().to_numpy())
+    row = np.repeat(np.arange(len(rows)), np.diff(words.offsets))
+    return row, words.flatten().to_numpy(), counts.flatten().to_numpy()
 
 
 class NearestExamples:
@@ -77,25 +75,30 @@ class NearestExamples:
 
     Examples with equal vectors form one entry. Entries lie in blocks; a block stores its
     entries' weights and, for each term, their maximum. A query adds up the maxima, visits
-    blocks in falling order of that bound and stops once the bound is below its k-th best cosine.
+    blocks in falling order of that bound, more at a time as it goes, and stops once the
+    bound is below its k-th best cosine.
     """
 
     def __init__(self, examples: pa.Table, idf: np.ndarray, k: int = 15):
         self.idf, self.k = idf, k
         toxic, ids = examples["toxic"].to_numpy(), examples["doc_id"].to_numpy()
         vectors = self.vectors(examples)
+        # Examples with the same telling words get into the same blocks, so that the bounds are tight.
+        order = sorted(range(len(vectors)), key=lambda i: [*zip((-vectors[i][0]).tolist(), vectors[i][1].tolist())])
+        vectors, toxic, ids = [vectors[i] for i in order], toxic[order], ids[order]
         entries: dict[bytes, int] = {}
         where = np.array([entries.setdefault(terms.tobytes() + weights.tobytes(), len(entries))
                           for terms, weights in vectors], int)
         first = np.unique(where, return_index=True)[1]
         self.size, self.toxic = np.bincount(where).astype(float), np.bincount(where, toxic)
         self.ids, self.prior = ids[first], (toxic.mean() if len(toxic) else 0.0)
-        self.blocks, self.highest = [], np.zeros((-(-len(first) // BLOCK), len(idf) + 1), np.float32)
-        for block, highest in enumerate(self.highest):
+        self.blocks = []
+        self.highest = np.zeros((len(idf) + 1, -(-len(first) // BLOCK)))  # term, block
+        for block, highest in enumerate(self.highest.T):
             own = [vectors[i] for i in first[block * BLOCK:(block + 1) * BLOCK]]
             terms, weights = (np.concatenate(part) for part in zip(*own))
-            np.maximum.at(highest, terms, np.nextafter(weights.astype(np.float32), np.float32(2)))
-            self.blocks.append((np.repeat(np.arange(len(own)), [len(t) for t, _ in own]), terms, weights, len(own)))
+            np.maximum.at(highest, terms, weights)
+            self.blocks.append((block * BLOCK + np.arange(len(own)), [len(t) for t, _ in own], terms, weights))
         self.known: dict[bytes, tuple] = {}
 
     def vectors(self, rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -115,14 +118,19 @@ class NearestExamples:
         """The k most similar entries and their cosines."""
         query = np.zeros(len(self.idf) + 1)
         query[terms] = weights
-        bound = self.highest[:, terms] @ weights
+        bound = weights @ self.highest[terms]
         found, cosines = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if len(found) == self.k and bound[block] <= cosines[-1]:
-                break
-            entry, held, weight, size = self.blocks[block]
-            found = np.append(found, block * BLOCK + np.arange(size))
-            cosines = np.append(cosines, np.bincount(entry, query[held] * weight, size))
+        order, at, wave = np.argsort(-bound, kind="stable"), 0, 4
+        while at < len(order):
+            near = order[at:at + wave]
+            if len(found) == self.k:
+                near = near[bound[near] > cosines[-1]]
+                if not len(near):
+                    break
+            at, wave = at + wave, wave * 2
+            entries, sizes, held, weight = map(np.concatenate, zip(*(self.blocks[block] for block in near)))
+            found = np.append(found, entries)
+            cosines = np.append(cosines, np.add.reduceat(query[held] * weight, np.cumsum(sizes) - sizes))
             best = np.lexsort((found, -cosines))[:self.k]
             found, cosines = found[best], cosines[best]
         return found, cosines
