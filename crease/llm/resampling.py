@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.common import map_with_ids, settle
 from crease.llm.span_hash import word_run_crcs
 from crease.operators.ranks import number_rows
 
@@ -54,7 +55,6 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     whole, in stretches. Other columns are ignored.
     """
     gains = bucket_gains(count_buckets(docs, buckets, longest), count_buckets(target, buckets, longest))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,11 +68,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     least_runs = sum(max(0, least_words - back) for back in range(longest))
     noise = F.conv(F.substring(F.sha2(F.concat_ws(":", F.lit(str(seed)), "doc_id"), 256), 1, 8), 16, 10).cast("long")
     luck = F.floor(-1000 * F.log(-F.log((noise + 0.5) / float(1 << 32))))
-    scored = (docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-              .mapInPandas(weigh, "doc_id string, n_features long, weight long")
-              .select(F.col("doc_id").cast(id_type).alias("doc_id"), "n_features", "weight",
-                      (F.col("weight") + luck).alias("score"), (F.col("n_features") >= least_runs).alias("enough")))
-    placed = number_rows(scored, F.desc("enough"), F.desc("score"), "doc_id", name="rank")
+    scored = (map_with_ids(docs.select("doc_id", "text"), weigh, "n_features long, weight long")
+              .withColumn("score", F.col("weight") + luck).withColumn("enough", F.col("n_features") >= least_runs))
+    placed = number_rows(settle(scored), F.desc("enough"), F.desc("score"), "doc_id", name="rank")
     drawn = placed.where("enough").count() * percent // 100
     return placed.select("doc_id", "n_features", "weight", "score", F.when(
         F.col("rank") < drawn, F.col("rank") + 1).alias("rank"))
