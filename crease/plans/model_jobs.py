@@ -33,8 +33,7 @@ def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories of each categorical feature and their one-hot positions, fitted on all rows."""
-    rows = prep.model_inputs(training_set(spark, data_dir))
-    return prep.category_dictionary(spark, prep.fit_encoder(rows))
+    return prep.category_positions(model_inputs(spark, data_dir))
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crease.models import preprocessing as prep
 from crease.models import training
 from crease.operators.profile import approx_profile, profile
+from crease.plans import model_jobs
 
 
 def training_rows(spark, xs, labels, names=None):
@@ -96,3 +97,19 @@ def test_profile_exact_and_approx(spark):
     assert p.std == pytest.approx(1.2910, abs=1e-4)
     (q,) = approx_profile(df).collect()
     assert q.q50 in (2.0, 3.0) and q.min == 1.0 and q.max == 4.0
+
+
+def test_exact_quartiles_over_many_partitions(spark):
+    rows = [(i * 37 % 1009 / 7, i % 5 if i % 3 else None) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a double, b int").repartition(9)
+    got = {r.column: (r.q25, r.q50, r.q75) for r in profile(df).collect()}
+    for column in "ab":
+        want = df.agg(F.percentile(column, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
+        assert got[column] == pytest.approx(tuple(want))
+    assert [r.q50 for r in profile(df.where("a < 0")).collect()] in ([], [None, None])
+
+
+def test_category_positions_equal_the_encoding(spark, tiny_dir):
+    rows = model_jobs.model_inputs(spark, tiny_dir)
+    encoded = prep.category_dictionary(spark, prep.fit_encoder(rows))
+    assert sorted(map(tuple, prep.category_positions(rows).collect())) == sorted(map(tuple, encoded.collect()))
