@@ -17,7 +17,7 @@ from crease.operators import (approx, form, grounds, innings, leaders, matchups,
 from crease.operators.commentary import commentary_ball_link as link_commentary
 from crease.operators.commentary import extract_commentary as extract_pages
 from crease.plans import inputs
-from crease.session import table_path
+from crease.session import scratch_path, table_path
 from crease.sources.clean import CLEAN_TABLES_SQL, latest_balls, latest_matches, split_valid
 from crease.sources.schemas import TRAINING_SCHEMA
 from crease.plans.sql_reports import call_report, register_reports
@@ -465,9 +465,13 @@ def extract_commentary(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def commentary_ball_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each extracted commentary line with its ball's batter, bowler and runs."""
+    """Each extracted commentary line with its ball's batter, bowler and runs.
+
+    The lines are stored first: the link reads them twice, and pages should be parsed once.
+    """
     p = inputs.pages(spark, data_dir)
-    return link_commentary(extract_pages(p), p, inputs.clean_balls(spark, data_dir))
+    lines = spark.read.parquet(write_table(extract_pages(p), scratch_path(spark, "commentary-lines")))
+    return link_commentary(lines, p, inputs.clean_balls(spark, data_dir))
 
 
 # ---------------------------------------------------------------- SQL access
