@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from crease.llm.common import SPREAD, HashArray, map_with_ids, pieces
 
 FILTER = 20  # bits of a q-gram's hash in the first, coarse test
 LOT = 1 << 17  # characters searched together
+HITS = 1 << 21  # places in items looked at together
 Q = 12  # bytes in a q-gram: long enough to be rare in unrelated text
 
 
@@ -95,19 +97,27 @@ class ItemIndex:
         """
         at, _ = self.known.find(grams)
         start, n = self.known.values[0][at], self.known.values[1][at]
-        hit = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
-        item = self.item[hit]
-        diagonal = np.repeat(where, n) - self.place[hit] + int(self.length.max())
-        bands = int(len(text) + self.length.max()) // self.band + 2
-        key, shared = np.unique(item * bands + diagonal // self.band, return_counts=True)
+        longest = int(self.length.max())
+        bands = int(len(text) + longest) // self.band + 2
+        key, shared = np.zeros(0, int), np.zeros(0, int)
+        lots = np.searchsorted(np.cumsum(n), np.arange(HITS, n.sum(), HITS))
+        for lot in np.split(np.arange(len(n)), lots):
+            size = n[lot]
+            hit = np.repeat(start[lot] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            diagonal = np.repeat(where[lot], size) - self.place[hit] + longest
+            found, times = np.unique(self.item[hit] * bands + diagonal // self.band, return_counts=True)
+            key, back = np.unique(np.append(key, found), return_inverse=True)
+            shared = np.bincount(back, np.append(shared, times), len(key)).astype(int)
         after = np.append(np.where(np.diff(key) == 1, shared[1:], 0), 0)
         before = np.append(0, np.where(np.diff(key) == 1, shared[:-1], 0))
-        likely = (shared + np.maximum(after, before)) >= self.least[key // bands]
-        for one in key[likely]:
-            item, band = divmod(int(one), bands)
-            first = band * self.band - int(self.length.max())
+        likely = key[(shared + np.maximum(after, before)) >= self.least[key // bands]]
+        # Neighbouring bands are one region: a text of one repeated character fills them all.
+        breaks = np.flatnonzero((np.diff(likely) > 1) | (np.diff(likely // bands) > 0)) + 1
+        for run in np.split(likely, breaks) if len(likely) else []:
+            item, band = divmod(int(run[0]), bands)
+            first = band * self.band - longest
             low = max(0, first - self.band - self.budget[item])
-            high = first + 2 * self.band + self.length[item] + self.budget[item]
+            high = first + (len(run) + 1) * self.band + self.length[item] + self.budget[item]
             # Room on both sides, for items that the text's start or end cuts short.
             room = int(self.budget[item]) + max(0, int(self.length[item]) - len(text[low:high]))
             edits, end = banded_distance(self.items[item], np.pad(text[low:high], room))
@@ -115,54 +125,91 @@ class ItemIndex:
                 yield item, int(max(0, low + end - room - self.length[item])), edits
 
 
-def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, least_bytes: int = 24,
-               block_bytes: int = 8 << 20) -> DataFrame:
+class ShortItems:
+    """Items with fewer bytes than a q-gram, found as they are between spaces."""
+
+    def __init__(self, ids: np.ndarray, texts: list[str]):
+        self.ids = ids
+        self.automaton = ahocorasick.Automaton()
+        for number, text in enumerate(texts):
+            word = f" {text} "
+            self.automaton.add_word(word, (len(text), [*self.automaton.get(word, (0, []))[1], number]))
+        self.automaton.make_automaton()
+
+    def search(self, text: str) -> dict[int, int]:
+        """Each item that the text contains, with the character where it first begins."""
+        first: dict[int, int] = {}
+        for last, (length, numbers) in self.automaton.iter(f" {text} "):
+            if numbers[0] not in first:
+                first.update(dict.fromkeys(numbers, last - 1 - length))
+        return first
+
+
+def find_items(docs: DataFrame, items: DataFrame, edit_share: float = 0.06, block_bytes: int = 8 << 20) -> DataFrame:
     """Which documents contain which benchmark items, whole but for a few edits.
 
     Texts are compared in lower case with single spaces. An item may differ by
-    ``edit_share`` of its bytes (short items: by fewer). Returns doc_id, item_id,
-    place (about where the match starts, in bytes of the normalised text) and edits,
-    one row per pair with its best match. Null texts and items under ``least_bytes``
-    match nothing. Items are searched in blocks of ``block_bytes``, each sent to all
-    tasks, so a benchmark may have any size.
+    ``edit_share`` of its bytes (short items: by fewer; under 24 bytes: not at all).
+    An item under 12 bytes must also stand between white space, the text's start or its end.
+    Returns doc_id, item_id, place (about where the match starts, in bytes of the normalised
+    text) and edits, one row per pair with its best match. Null and empty texts match nothing,
+    as documents and as items; texts of any length are searched whole; repeated rows match
+    alike; other columns of both tables are ignored; without items or documents the result is
+    empty. Items are searched in blocks of ``block_bytes``, each sent to all tasks, so a
+    benchmark may have any size.
     """
-    usable = items.where(F.length("text") >= least_bytes).select("item_id", "text")
+    usable = items.where(F.length("text") > 0).select("item_id", "text")
     total = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"item_id {item_type}, place long, edits int"
     blocks = -(-total // block_bytes)
     found = [_find_block(docs, usable.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toPandas(),
-                         edit_share, least_bytes, schema) for block in range(blocks)]
+                         edit_share, schema) for block in range(blocks)]
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame(
         [], f"doc_id {id_type}, {schema}")
 
 
-def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, least: int, schema: str) -> DataFrame:
-    texts = items["text"].map(normalise)
-    long_enough = texts.str.len() >= least
-    items, texts = items[long_enough], texts[long_enough].tolist()
-    if not texts:
-        return docs.sparkSession.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
-    shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(items["item_id"].to_numpy(), texts, share))
+def _find_block(docs: DataFrame, items: pd.DataFrame, share: float, schema: str) -> DataFrame:
+    ids, texts = items["item_id"].to_numpy(), items["text"].map(normalise)
+    size = texts.map(lambda text: len(text.encode())).to_numpy(int)
+    short, long = (size > 0) & (size < Q), size >= Q
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    words = broadcast(ShortItems(ids[short], texts[short].tolist())) if short.any() else None
+    shared = broadcast(ItemIndex(ids[long], texts[long].tolist(), share)) if long.any() else None
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = shared.value
+    def rows_of(batch: pd.DataFrame, ids: np.ndarray, best: dict[tuple[int, int], tuple[int, int]]) -> pd.DataFrame:
+        rows, numbers = np.array(list(best) or np.zeros((0, 2)), int).reshape(-1, 2).T
+        edits, places = np.array(list(best.values()) or np.zeros((0, 2)), int).reshape(-1, 2).T
+        return pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "item_id": ids[numbers],
+                             "place": places, "edits": edits})
+
+    def find_long(batch: pd.DataFrame, index: ItemIndex) -> pd.DataFrame:
         overlap = int(index.length.max() + 4 * index.band)
+        best: dict[tuple[int, int], tuple[int, int]] = {}
+        passed = np.zeros(len(batch), int)  # bytes of each text in earlier pieces
+        for rows, parts in pieces(map(normalise, batch["text"]), LOT, overlap):
+            data = [part.encode() for part in parts]
+            for part, grams, where in index.shared(data):
+                row = rows[part]
+                for item, place, edits in index.search(np.frombuffer(data[part], np.uint8), grams, where):
+                    found = edits, int(passed[row]) + place
+                    best[row, item] = min(best.get((row, item), found), found)
+            for row, part in zip(rows, parts):
+                passed[row] += len(part[:LOT].encode()) if len(part) > LOT else len(part.encode())
+        return rows_of(batch, index.ids, best)
+
+    def find_short(batch: pd.DataFrame, index: ShortItems) -> pd.DataFrame:
+        best = {}
+        for row, text in enumerate(map(normalise, batch["text"])):
+            for item, place in index.search(text).items():
+                best[row, item] = 0, len(text[:place].encode())
+        return rows_of(batch, index.ids, best)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            passed = np.zeros(len(batch), int)  # bytes of each text in earlier pieces
-            for rows, parts in pieces(map(normalise, batch["text"]), LOT, overlap):
-                data = [part.encode() for part in parts]
-                for part, grams, where in index.shared(data):
-                    row = rows[part]
-                    for item, place, edits in index.search(np.frombuffer(data[part], np.uint8), grams, where):
-                        found = edits, int(passed[row]) + place
-                        best[row, item] = min(best.get((row, item), found), found)
-                for row, part in zip(rows, parts):
-                    passed[row] += len(part[:LOT].encode()) if len(part) > LOT else len(part.encode())
-            rows, items = np.array(list(best) or np.zeros((0, 2)), int).reshape(-1, 2).T
-            edits, places = np.array(list(best.values()) or np.zeros((0, 2)), int).reshape(-1, 2).T
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "item_id": index.ids[items],
-                                "place": places, "edits": edits})
+            if shared is not None:
+                yield find_long(batch, shared.value)
+            if words is not None:
+                yield find_short(batch, words.value)
 
     return map_with_ids(docs.select("doc_id", "text"), search, schema)

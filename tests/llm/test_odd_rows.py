@@ -46,6 +46,50 @@ def test_many_license_lines_take_linear_time():
     assert (n_words, n_base, first, last) == (200_000, 100_000, 0, 199_998) and time.monotonic() - began < 5
 
 
+def test_short_items_and_repeated_characters(spark):
+    """Items of any length are found, and a text of one repeated character takes seconds."""
+    items = [(1, "Yes"), (2, "yes"), (3, "to be or"), (4, "exactly a line"), (5, "_" * 50), (6, "_" * 200), (7, " "), (8, None)]
+    texts = ["so\nYES  it is", "yesterday, to  be or not", "see: exactly a line.", "exactly one line", "_" * 300_000, "_" * 49, None, ""]
+    began = time.monotonic()
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.place, r.edits) for r in found if r.doc_id < 4) == [
+        (0, 1, 3, 0), (0, 2, 3, 0), (1, 3, 11, 0), (2, 4, 5, 0)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found if r.doc_id > 3) == [(4, 5, 0), (4, 6, 0), (5, 5, 1)]
+    assert time.monotonic() - began < 60
+
+
+def test_matches_equal_brute_force(spark):
+    """Every text of few letters against every item: found if and only if the edits fit the budget."""
+    import random
+    import numpy as np
+    rng = random.Random(4)
+
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, letter in enumerate(item, 1):
+            above, row = row, [i]
+            for j, other in enumerate(text, 1):
+                row.append(min(above[j - 1] + (letter != other), above[j] + 1, row[j - 1] + 1))
+        return min(row)
+
+    def edit(text, times):
+        for _ in range(times):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", "x", text[at] + "y"]) + text[at + 1:]
+        return text
+
+    items = ["".join(rng.choices("abcd", k=rng.randint(12, 120))) for _ in range(12)]
+    texts = ["".join(rng.choices("abcd", k=rng.randint(0, 60))) + edit(rng.choice(items), rng.randint(0, 8))
+             + "".join(rng.choices("abcd", k=rng.randint(0, 60))) for _ in range(60)]
+    budget = decontamination.edit_budget(np.array(list(map(len, items))), 0.06)
+    want = {(d, i): n for d, text in enumerate(texts) for i, item in enumerate(items)
+            if (n := fewest_edits(item, text)) <= budget[i]}
+    found = decontamination.find_items(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): r.edits for r in found.collect()} == want and len(want) > 20
+
+
 def test_pipeline(spark, tmp_path):
     """Of these documents go: the toxic ones, a copy, a near copy and a leak; the rest may be mixed."""
     import random
