@@ -1,6 +1,7 @@
 """Preprocessing, the regressors, metrics and profiles on small invented tables."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease.models import preprocessing as prep
@@ -56,6 +57,34 @@ def test_linear_fits_exact_line(spark, tmp_path):
     assert preds == pytest.approx([3, 5, 7, 9], abs=1e-6)
 
 
+def test_least_squares_over_thousands_of_players(spark, tmp_path):
+    """Residuals of train rows add up to zero for every one of 5,000 players, and over all rows."""
+    n = 15_000
+    players = [f"p{i * i % 5_000 if i % 3 else i // 3}" for i in range(n)]
+    t = prep.split_train_test(training_rows(spark, [i * 31 % 97 for i in range(n)], [i * 17 % 101 for i in range(n)], players))
+    enc, encoded = training.encode_and_store(t, str(tmp_path / "enc"))
+    assert len(encoded.first().features) > 4_096
+    model = training.fit_model(training.LINEAR, enc, encoded)
+    model.write().save(str(tmp_path / "model"))
+    kept = PipelineModel.load(str(tmp_path / "model"))
+    left = training.predictions(kept, t).withColumn("r", F.col("label") - F.col("prediction"))
+    size = left.agg(F.sqrt(F.sum(F.col("r") ** 2))).first()[0]
+    worst = left.groupBy("player_name").agg(F.abs(F.sum("r")).alias("sum")).agg(F.max("sum")).first()[0]
+    assert size > 100 and worst < 1e-6 * size and abs(left.agg(F.sum("r")).first()[0]) < 1e-6 * size * n ** 0.5
+
+
+def test_scored_requests_have_the_predicted_values(spark, tmp_path):
+    """A line learned from labels 2x + 1 gives 2x + 1 for requests; a missing average counts as 0."""
+    t = training_rows(spark, [0, 1, 2, 3, 4], [1, 3, 5, 7, 9])
+    enc, encoded = training.encode_and_store(prep.split_train_test(t), str(tmp_path / "enc"))
+    model = training.fit_model(training.LINEAR, enc, encoded)
+    asked = t.drop("match_id", "season", prep.LABEL).withColumn(
+        "request_id", F.col("avg_runs_last_5_innings").cast("long")).withColumn(
+        "avg_runs_last_5_innings", F.expr("nullif(avg_runs_last_5_innings * 10, 0)"))
+    got = {r.request_id: r.predicted_points for r in training.score_requests(model, asked.unionAll(asked)).collect()}
+    assert got == {i: pytest.approx(20 * i + 1, abs=1e-5) for i in range(5)}
+
+
 def test_trees_beat_the_mean_on_a_planted_signal(spark, tmp_path):
     xs = [i % 10 for i in range(400)]
     labels = [50 if x >= 5 else 0 for x in xs]
