@@ -10,7 +10,8 @@ import hashlib
 from crease.operators.balls import REPORT_START, ball_by_ball, matches_since
 from crease.session import data_file, storage_root
 from crease.sources.clean import latest_balls, latest_matches, split_valid
-from crease.sources.readers import read_deliveries, read_matches, read_pages, read_requests, read_team_sheets
+from crease.sources.readers import (read_deliveries, read_matches, read_pages, read_request_matches, read_requests,
+                                    read_team_sheets)
 from crease.sources.schemas import DELIVERIES_SCHEMA, MATCHES_SCHEMA
 from crease.sources.sinks import current_version, filesystem, read_table, write_table
 
@@ -31,6 +32,10 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_file(data_dir, "points_requests"))
 
 
+def request_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_request_matches(spark, data_file(data_dir, "request_matches"))
+
+
 def team_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_team_sheets(spark, data_file(data_dir, "team_sheets"))
 

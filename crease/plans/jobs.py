@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from crease.operators import balls as ball_ops
 from crease.operators import features as feature_ops
-from crease.operators import (approx, form, grounds, innings, leaders, matchups, profile, quality, reports, revisions,
-                              scorecards)
+from crease.operators import (approx, form, grounds, innings, leaders, matchups, profile, quality, ratings, reports,
+                              revisions, scorecards)
 from crease.operators.commentary import commentary_ball_link as link_commentary
 from crease.operators.commentary import extract_commentary as extract_pages
 from crease.plans import inputs
@@ -309,6 +309,11 @@ def toss_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaders.toss_effect(inputs.clean_matches(spark, data_dir))
 
 
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's rating before and after each of its matches."""
+    return ratings.team_ratings(inputs.clean_matches(spark, data_dir))
+
+
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match: raw ball rows that are repeats, superseded, late or invalid."""
     return quality.delivery_quality_report(inputs.raw_deliveries(spark, data_dir),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.models import elevens
+from crease.models import chases, elevens
 from crease.models import preprocessing as prep
 from crease.models import training
 from crease.operators import features as feature_ops
+from crease.operators.innings import innings_progress
+from crease.operators.scorecards import innings_summary
 from crease.plans import inputs
 from crease.plans.jobs import build_training_set, features_point_in_time, training_set
 from crease.session import scratch_path, table_path
@@ -95,6 +97,29 @@ def predict_points(spark: SparkSession, data_dir: str, model_name: str = trainin
     return training.score_requests(model, inputs.requests(spark, data_dir))
 
 
+def request_prediction_error(spark: SparkSession, data_dir: str, model_name: str = training.FOREST) -> DataFrame:
+    """How far each request's prediction was from the points its player then scored.
+
+    Also writes the model's RMSE and R-squared over the requests with actual points as the
+    table ``request_metrics``.
+    """
+    errors = training.prediction_errors(
+        predict_points(spark, data_dir, model_name), inputs.requests(spark, data_dir),
+        inputs.request_matches(spark, data_dir), inputs.features(spark, data_dir))
+    stored = spark.read.parquet(write_table(errors, table_path(spark, "request_errors")))
+    write_table(training.regression_metrics(stored.where("actual_points IS NOT NULL"), "actual_points", "predicted_points"),
+                table_path(spark, "request_metrics"))
+    return stored
+
+
+def chase_win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chasing side's chance of winning after each over of every decided chase."""
+    balls = inputs.clean_balls(spark, data_dir)
+    path = scratch_path(spark, "chase-states")
+    chases.chase_states(inputs.clean_matches(spark, data_dir), innings_summary(balls), innings_progress(balls)
+                        ).write.parquet(path)
+    return chases.chase_win_chances(spark.read.parquet(path))
+
 
 def pick_elevens(spark: SparkSession, data_dir: str, cut_off: str | None = None) -> DataFrame:
     """For every match from ``cut_off`` on, the eleven players with the most predicted points.

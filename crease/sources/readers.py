@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources.schemas import (
-    DELIVERIES_SCHEMA, MATCHES_SCHEMA, PAGES_SCHEMA, REQUESTS_SCHEMA, TEAM_SHEETS_SCHEMA, TRAINING_SCHEMA)
+    DELIVERIES_SCHEMA, MATCHES_SCHEMA, PAGES_SCHEMA, REQUEST_MATCHES_SCHEMA, REQUESTS_SCHEMA, TEAM_SHEETS_SCHEMA, TRAINING_SCHEMA)
 
 
 def _read(spark: SparkSession, schema, path: str, fmt: str, **options) -> DataFrame:
@@ -57,6 +57,11 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, REQUESTS_SCHEMA, path, "parquet")
 
 
+def read_request_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The match that each prediction request was about."""
+    return _read(spark, REQUEST_MATCHES_SCHEMA, path, "parquet")
+
+
 def read_team_sheets(spark: SparkSession, path: str) -> DataFrame:
     """The players named in each side for a match, with batting hand and bowling style."""
     return _read(spark, TEAM_SHEETS_SCHEMA, path, "parquet")

@@ -50,6 +50,11 @@ PAGES_SCHEMA = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 
+REQUEST_MATCHES_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("match_id", T.LongType()),
+])
+
 REQUESTS_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),
