@@ -4,6 +4,8 @@ import pytest
 
 from crease.operators import reports
 from crease.operators.balls import ball_by_ball, latest_first, match_timeline, search_batters
+from crease.operators.features import best_performances
+from crease.plans.sql_reports import call_report, register_reports
 from tests.fixtures import balls_df, deliveries_df, matches_df
 
 
@@ -82,3 +84,17 @@ def test_matchup_matrix(spark):
     m = {(r.batter, r.bowler): r for r in reports.matchup_matrix(balls_df(spark)).collect()}
     ab = m[("A", "B")]
     assert (ab.balls, ab.balls_faced, ab.runs, ab.got_out, ab.matches) == (10, 8, 20, 3, 7)
+
+
+def test_opponent_report_called_from_sql(spark):
+    register_reports(spark, balls_df(spark))
+    (a,) = call_report(spark, "stats_against_opponent", "a", "y").collect()
+    assert (a.player_name, a.opponent, a.bowling_economy) == ("A", "Y", None)
+    assert (a.batting_average, a.strike_rate) == (pytest.approx(2.8), pytest.approx(1400 / 9))
+    assert call_report(spark, "stats_against_opponent", "G", "X").count() == 0
+
+
+def test_best_performances_order(spark):
+    rows = [("B", 3), ("A", 1), (None, 2), ("A", 9), ("B", None), ("A", 4)]
+    got = best_performances(spark.createDataFrame(rows, "player_name string, fantasy_points long")).collect()
+    assert [tuple(r) for r in got] == [(None, 2), ("A", 9), ("A", 4), ("A", 1), ("B", 3), ("B", None)]
