@@ -3,8 +3,9 @@
 import datetime as dt
 
 from crease.operators.quality import delivery_quality_report
+from crease.sources import clean as cleaning
 from crease.sources.clean import latest_matches, split_valid, latest_balls
-from crease.sources.schemas import DELIVERIES_SCHEMA
+from crease.sources.schemas import BALL_KEY, DELIVERIES_SCHEMA
 from tests.fixtures import ball_rows, matches_df
 
 T1, T2 = dt.datetime(2014, 4, 1, 18), dt.datetime(2014, 4, 5, 9)
@@ -30,6 +31,16 @@ def test_latest_version_and_quarantine(spark):
     assert q.match_id == 9 and "total_runs" in q.reason
 
 
+def test_balls_are_chosen_and_ordered_in_small_ranges(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    base = [(m, 1, o, b, "X", "Y", "A", "B", 1, 1, None, 0, None, None) for m in (3, 1, 2) for o in range(4) for b in range(1, 7)]
+    rows = spark.createDataFrame(ball_rows(base, T2) + ball_rows(base, T1), DELIVERIES_SCHEMA)
+    ordered = cleaning.latest_balls_in_order(rows)
+    parts = ordered.select(*BALL_KEY, "ingested_at").rdd.glom().collect()
+    assert len(parts) == 15 and max(map(len, parts)) < 30
+    assert [tuple(r) for part in parts for r in part] == [(m, 1, o, b, T2) for m in (1, 2, 3) for o in range(4) for b in range(1, 7)]
+
+
 def test_latest_match_version(spark):
     m = matches_df(spark).unionByName(matches_df(spark))      # every match twice
     assert latest_matches(m).count() == 9
