@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import fantasy_points
 from crease.operators.stats import player_entries
-from crease.sources.clean import invalid_reason
+from crease.sources.clean import invalid_reason, tasks_for
 from crease.sources.schemas import BALL_KEY, DELIVERY_COLUMNS
 
 FIRST, FINAL = "first", "final"
@@ -17,12 +17,13 @@ def ball_states(deliveries: DataFrame, matches: DataFrame, days: int) -> DataFra
     """Each ball as it stood when its match was first published, and as it stands now.
 
     A match is published at midnight (UTC) ``days`` days after its date. One aggregation keeps, per ball,
-    the latest version before that time and the latest of all, whatever else was sent.
+    the latest version before that time and the latest of all, whatever else was sent. Balls are
+    dealt by match once, which also serves the lookup of the date and all sums per match.
     """
     rest = [c for c in DELIVERY_COLUMNS if c not in BALL_KEY and c != "ingested_at"]
     in_time = F.unix_seconds("ingested_at") < F.unix_date(F.date_add("date", days)).cast("bigint") * 86400
     version = F.struct("ingested_at", *rest)
-    known = deliveries.join(matches.select(F.col("id").alias("match_id"), "date"), "match_id")
+    known = deliveries.repartition(tasks_for(deliveries), "match_id").join(matches.select(F.col("id").alias("match_id"), "date"), "match_id")
     latest = known.groupBy(*BALL_KEY).agg(
         F.max(F.when(in_time, version)).alias(FIRST), F.max(version).alias(FINAL))
     states = F.array(*(F.struct(F.lit(state).alias("state"), F.col(state).alias("ball_version"))

@@ -6,7 +6,8 @@ from crease.operators.balls import ball_by_ball, filter_balls
 from crease.operators.grounds import venue_alias_suggestions
 from crease.operators.innings import innings_progress
 from crease.operators.matchups import bowling_type_matchups
-from crease.operators.revisions import points_revisions
+from crease.operators.revisions import ball_states, points_revisions
+from crease.sources import clean
 from crease.operators.scorecards import match_scorecard
 from crease.sources.schemas import DELIVERIES_SCHEMA, TEAM_SHEETS_SCHEMA
 
@@ -52,6 +53,12 @@ def test_bowling_types(spark):
     assert got == {"pace": (4, 2, 200.0, 1), "unknown": (7, 1, 700.0, 0)}
 
 
+def test_revisions_deal_a_large_feed_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 1)
+    feed = deliveries_df(spark)
+    assert ball_states(feed, matches_df(spark), 2).rdd.getNumPartitions() == feed.count()
+
+
 def test_points_revisions(spark):
     """Match 2 is from 1 April 2014, so balls count as published until the 3rd. A's four was sent
     as a single; C's catch came late, and C has no points before facing a ball; G's wicket was in time."""
