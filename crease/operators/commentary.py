@@ -17,6 +17,8 @@ from crease.functions.html_blocks import BLOCK_ID_PREFIX, OVER_CLASS, TEXT_CLASS
 
 COMMENTARY_SCHEMA = "page_id string, block_no int, over_label string, commentary string"
 
+PAGES_PER_TASK = 250
+
 
 def extract_commentary(pages: DataFrame, id_prefix: str = BLOCK_ID_PREFIX,
                        over_class: str = OVER_CLASS, text_class: str = TEXT_CLASS) -> DataFrame:
@@ -39,9 +41,10 @@ def extract_commentary(pages: DataFrame, id_prefix: str = BLOCK_ID_PREFIX,
 
     candidates = pages.where(F.col("html").contains(id_prefix)).select("page_id", "html")
     # Parsing is the costly step: a table stored as a few large files would
-    # otherwise be parsed by as few Python workers, so spread it over the cores.
+    # otherwise be parsed by as few Python workers, so spread it over the cores. Pages are
+    # far smaller in a shuffle than in Python, so their number decides how many go to a task.
     if not candidates.isStreaming:
-        candidates = candidates.repartition("page_id")
+        candidates = candidates.repartition(max(1, -(-pages.count() // PAGES_PER_TASK)), "page_id")
     return candidates.mapInPandas(parse, COMMENTARY_SCHEMA)
 
 

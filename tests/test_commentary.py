@@ -1,6 +1,7 @@
 """Commentary extraction from saved pages (markup made up for the tests)."""
 
 from crease.functions.html_blocks import extract_blocks
+from crease.operators import commentary
 from crease.operators.commentary import commentary_ball_link, extract_commentary
 from tests.fixtures import deliveries_df
 
@@ -49,3 +50,10 @@ def test_extract_and_link(spark):
     assert set(link) == {0, 1}
     assert (link[0].over_no, link[0].ball, link[0].batter, link[0].total_runs) == (0, 3, "E", 0)
     assert link[1].batter is None                             # no such ball
+
+
+def test_many_pages_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(commentary, "PAGES_PER_TASK", 5)
+    pages = spark.createDataFrame([(f"p{i}", PAGE) for i in range(60)], "page_id string, html string")
+    rows = extract_commentary(pages)
+    assert rows.rdd.getNumPartitions() == 12 and rows.count() == 120
