@@ -57,6 +57,12 @@ def test_linear_fits_exact_line(spark, tmp_path):
     assert preds == pytest.approx([3, 5, 7, 9], abs=1e-6)
 
 
+def test_encoded_rows_are_read_without_a_shuffle(spark, tmp_path):
+    """Least squares passes over them many times."""
+    _, encoded = training.encode_and_store(prep.split_train_test(training_rows(spark, [1, 2], [3, 5])), str(tmp_path / "enc"))
+    assert "Exchange" not in encoded._jdf.queryExecution().toString()
+
+
 def test_least_squares_over_thousands_of_players(spark, tmp_path):
     """Residuals of train rows add up to zero for every one of 5,000 players, and over all rows."""
     n = 15_000
